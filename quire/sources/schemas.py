@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -93,6 +94,21 @@ DIRECT_SALES = _schema(
     ("entered_at", TimestampNTZType()),
 )
 
+#: The typed print sales table written by the print ingest.
+PRINT_SALES = _schema(
+    ("source_file", StringType()),
+    ("row_no", LongType()),
+    ("year", IntegerType()),
+    ("market", StringType()),
+    ("isbn_13", LongType()),
+    ("title", StringType()),
+    ("author", StringType()),
+    ("page_count", IntegerType()),
+    ("currency", StringType()),
+    ("net_units", LongType()),
+    ("amount", DecimalType(18, 2)),
+)
+
 #: Currencies of the wide monthly rate table, as its column names.
 FX_CURRENCIES = ("gbp", "eur", "jpy", "inr", "cad", "brl", "mxn", "aud")
 
