@@ -55,6 +55,16 @@ def catalog_side(catalog: DataFrame) -> DataFrame:
     )
 
 
+def enrich_sold(print_sales_usd: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The sales side of :func:`enrich_print_sales`: every sales row with its catalog rows.
+
+    Reports that need a sale (a year, a sales title or a file) use this half
+    alone; it is the full join minus the catalog rows nobody sold.
+    """
+    cat = catalog_side(catalog).filter(F.col("isbn_13").isNotNull())
+    return print_sales_usd.join(cat, "isbn_13", "left").select(*ENRICHED_PRINT_COLUMNS)
+
+
 def enrich_print_sales(
     print_sales: DataFrame, catalog: DataFrame, gbp_spot: float = DEFAULT_GBP_SPOT
 ) -> DataFrame:
@@ -66,13 +76,12 @@ def enrich_print_sales(
     Null catalog ISBNs match nothing. ``title`` is the sales-side title.
     """
     sales = prepare_print_sales(print_sales, gbp_spot)
-    cat = catalog_side(catalog)
-    sold = sales.join(cat.filter(F.col("isbn_13").isNotNull()), "isbn_13", "left")
+    sold = enrich_sold(sales, catalog)
     sold_isbns = sales.select("isbn_13").distinct()
-    unsold = cat.join(sold_isbns, "isbn_13", "left_anti")
+    unsold = catalog_side(catalog).join(sold_isbns, "isbn_13", "left_anti")
     for c in PRINT_SALES_COLUMNS:
         unsold = unsold.withColumn(c, F.lit(None).cast(sales.schema[c].dataType))
-    return sold.select(*ENRICHED_PRINT_COLUMNS).unionByName(unsold.select(*ENRICHED_PRINT_COLUMNS))
+    return sold.unionByName(unsold.select(*ENRICHED_PRINT_COLUMNS))
 
 
 def asin_author_map(catalog: DataFrame) -> DataFrame:

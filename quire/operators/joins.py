@@ -12,10 +12,15 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``small`` for broadcast only if it proves to hold ``max_rows`` rows or fewer.
 
-    The check is a row count capped at ``max_rows + 1`` (a small job over
-    the side to be broadcast). Beyond the bound the side is returned as is,
-    and Spark plans a shuffle join, with adaptive execution splitting skewed
-    partitions of the large side.
+    The check is a row count of the side to be broadcast; the side is
+    cached for it, so the join reuses the counted rows instead of computing
+    them again. Beyond the bound the side is returned as is, and Spark plans
+    a shuffle join, with adaptive execution splitting skewed partitions of
+    the large side.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    small = small.persist()
+    n = small.count()
+    if n <= max_rows:
+        return F.broadcast(small)
+    small.unpersist()
+    return small

@@ -1,11 +1,12 @@
 """Distribution statistics: exact percentiles, describe, trimming.
 
 Exact percentiles are computed without gathering a column into one task:
-the values are range-partitioned and sorted within partitions (a fixed
-partition count, so partition ids are stable), each partition's row count
-per measure gives the global rank of its first row, and only the rows at
-the ranks needed for interpolation are kept. Only per-partition counts
-(partitions x measures rows) are broadcast.
+the values are range-partitioned and sorted within partitions, and that
+sorted, position-tagged table is checkpointed to the shared folder, so
+every later step sees the same rows in the same partitions. Each
+partition's row count per measure then gives the global rank of its first
+row, and only the rows at the ranks needed for interpolation are kept.
+Only per-partition counts (partitions x measures rows) are broadcast.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quire.session import shared_dir
+
 DESCRIBE_PERCENTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -48,6 +51,7 @@ def exact_quantiles(values: DataFrame, probs: Sequence[float], key: str = "measu
     probability (named by :func:`pct_name`). Keys without values are absent.
     """
     spark = values.sparkSession
+    shared_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         values.select(key, value)
@@ -59,6 +63,7 @@ def exact_quantiles(values: DataFrame, probs: Sequence[float], key: str = "measu
             F.spark_partition_id().alias("_pid"),
             F.monotonically_increasing_id().alias("_mid"),
         )
+        .checkpoint(eager=True)
     )
     per_part = ordered.groupBy("_pid", key).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first_mid")

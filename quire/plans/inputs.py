@@ -74,6 +74,11 @@ class Inputs:
     def enriched_print(self) -> DataFrame:
         return enrich.enrich_print_sales(self.print_sales, self.catalog, self.params.gbp_spot)
 
+    @cached_property
+    def sold_print(self) -> DataFrame:
+        """Enriched print rows that have a sales side (no unsold catalog rows)."""
+        return enrich.enrich_sold(self.print_sales_usd, self.catalog)
+
     @cached_property
     def asin_map(self) -> DataFrame:
         return enrich.asin_author_map(self.catalog)

@@ -163,7 +163,7 @@ def title_lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_line_year_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return titles.product_line_year_revenue(_inputs(spark, root).enriched_print)
+    return titles.product_line_year_revenue(_inputs(spark, root).sold_print)
 
 
 def direct_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +222,7 @@ def ebook_summary_tables(spark: SparkSession, root: str) -> ebook.EbookSummary:
 def title_year_report(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF,
                       gbp_spot: float = enrich.DEFAULT_GBP_SPOT) -> DataFrame:
     """Units, revenue and monthly average per title and sale year."""
-    return titles.title_year_report(_inputs(spark, root, as_of=as_of, gbp_spot=gbp_spot).enriched_print)
+    return titles.title_year_report(_inputs(spark, root, as_of=as_of, gbp_spot=gbp_spot).sold_print)
 
 
 def frontlist_report(spark: SparkSession, root: str, months: float = 12,
@@ -244,25 +244,25 @@ def top_title_years(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def title_year_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return titles.title_year_pivot(_inputs(spark, root).enriched_print)
+    return titles.title_year_pivot(_inputs(spark, root).sold_print)
 
 
 def sales_year_alignment(spark: SparkSession, root: str) -> DataFrame:
-    return titles.sales_year_alignment(_inputs(spark, root).enriched_print)
+    return titles.sales_year_alignment(_inputs(spark, root).sold_print)
 
 
 def latest_year_print_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return titles.latest_year_print_revenue(_inputs(spark, root).enriched_print)
+    return titles.latest_year_print_revenue(_inputs(spark, root).sold_print)
 
 
 def public_domain_report(spark: SparkSession, root: str, only_flagged: bool = True) -> DataFrame:
     i = _inputs(spark, root)
-    return lifetime.public_domain_report(i.enriched_print, i.catalog, only_flagged)
+    return lifetime.public_domain_report(i.sold_print, i.catalog, only_flagged)
 
 
 def royaltied_report(spark: SparkSession, root: str, only_flagged: bool = True) -> DataFrame:
     i = _inputs(spark, root)
-    return lifetime.royaltied_report(i.enriched_print, i.catalog, only_flagged)
+    return lifetime.royaltied_report(i.sold_print, i.catalog, only_flagged)
 
 
 def public_domain_by_product_line(spark: SparkSession, root: str) -> DataFrame:
@@ -337,23 +337,23 @@ def approx_ebook_title_units(spark: SparkSession, root: str) -> DataFrame:
 
 def royalties_due(spark: SparkSession, root: str, year: int = 2024, rate: float = 0.30) -> DataFrame:
     i = _inputs(spark, root)
-    return royalties.royalties_due(i.authors, i.enriched_print, i.enriched_ebook, year, rate)
+    return royalties.royalties_due(i.authors, i.sold_print, i.enriched_ebook, year, rate)
 
 
 def author_sale_lines(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     i = _inputs(spark, root)
-    return royalties.author_sale_lines(i.authors, i.enriched_print, i.enriched_ebook, year)
+    return royalties.author_sale_lines(i.authors, i.sold_print, i.enriched_ebook, year)
 
 
 def author_year_royalties(spark: SparkSession, root: str, rate: float = 0.30) -> DataFrame:
     i = _inputs(spark, root)
-    return royalties.author_year_royalties(i.authors, i.enriched_print, i.enriched_ebook, rate)
+    return royalties.author_year_royalties(i.authors, i.sold_print, i.enriched_ebook, rate)
 
 
 def royalty_statements(spark: SparkSession, root: str, year: int = 2024,
                        require: str = "both") -> DataFrame:
     i = _inputs(spark, root)
-    due = royalties.royalties_due(i.authors, i.enriched_print, i.enriched_ebook, year)
+    due = royalties.royalties_due(i.authors, i.sold_print, i.enriched_ebook, year)
     return royalties.royalty_statements(due, i.authors, require)
 
 
@@ -363,10 +363,10 @@ def royalty_statements(spark: SparkSession, root: str, year: int = 2024,
 def revenue_dashboard(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF,
                       goal: float = 10000.0) -> DataFrame:
     i = _inputs(spark, root, as_of=as_of, goal=goal)
-    front = titles.frontlist_report(titles.title_year_report(i.enriched_print))
+    front = titles.frontlist_report(titles.title_year_report(i.sold_print))
     tmean = trimmed_mean_of(stats.trim_between(front, stats.quantile_bounds(front, "revenue_usd"),
                                                "revenue_usd"))
-    return dashboard.revenue_dashboard(i.enriched_print, i.ebook_sales, i.direct_sales, front, tmean,
+    return dashboard.revenue_dashboard(i.sold_print, i.ebook_sales, i.direct_sales, front, tmean,
                                        as_of, goal)
 
 

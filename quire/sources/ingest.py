@@ -36,9 +36,6 @@ EBOOK_SHEETS = {0: "e-books", 2: "paperbacks"}
 #: Market suffixes of print report file names; no suffix means the US market.
 PRINT_MARKETS = ("UK", "GC")
 
-#: Bound on rate-table rows shipped as a broadcast (one row per month).
-FX_BROADCAST_ROWS = 100_000
-
 
 def file_stem(path: Column | str) -> Column:
     """File name without folder and extension."""
@@ -107,7 +104,7 @@ def ingest_ebook_reports(lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
     Sheet 1 (pages read) is skipped. Every line is dated from its workbook
     banner and joined to the wide monthly rate row of that period (a
-    broadcast of a calendar-bounded table). A period missing from the rate
+    broadcast of the rate table, which holds one row per month). A period missing from the rate
     table fails the job, whatever the line's currency. Unsupported or null
     currencies convert to 0 and are flagged ``unsupported``.
     """
@@ -119,12 +116,10 @@ def ingest_ebook_reports(lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
         p["month"].alias("month"),
         p["year"].alias("_year"),
     )
-    fx = fx_rates.select("rate_month", *FX_CURRENCIES)
-    joined = body.join(
-        bounded_broadcast(fx, FX_BROADCAST_ROWS),
-        body["period"] == fx["rate_month"],
-        "left",
-    ).filter(
+    # One rate row per month: the table grows by twelve rows a year, so it is
+    # always shipped whole to every task.
+    fx = F.broadcast(fx_rates.select("rate_month", *FX_CURRENCIES))
+    joined = body.join(fx, body["period"] == fx["rate_month"], "left").filter(
         F.when(
             F.col("rate_month").isNull(),
             F.raise_error(F.concat(F.lit("no exchange rates for report month "),
