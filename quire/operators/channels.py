@@ -79,3 +79,22 @@ def title_lifetime_revenue(print_sales_usd: DataFrame, ebook_sales: DataFrame,
         dr.cast(MONEY).alias("direct_revenue"),
         (pr + er + dr).cast(MONEY).alias("total_revenue"),
     )
+
+
+def channel_mix(channel_years: DataFrame) -> DataFrame:
+    """Each channel's share of the year's US dollar revenue and its change on the prior year.
+
+    Input is the channel-year revenue table (a handful of rows per year), so
+    the per-channel window over years is small.
+    """
+    from pyspark.sql.window import Window
+
+    total = Window.partitionBy("year")
+    prior = Window.partitionBy("channel").orderBy("year")
+    rev = F.col("revenue_usd").cast("double")
+    return channel_years.select(
+        "channel", "year", "revenue_usd",
+        F.try_divide(rev, F.sum(rev).over(total)).alias("share"),
+        F.lag("revenue_usd").over(prior).alias("prior_revenue_usd"),
+        F.try_divide(rev - F.lag(rev).over(prior), F.abs(F.lag(rev).over(prior))).alias("change"),
+    )

@@ -156,6 +156,11 @@ def channel_year_revenue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Channel shares of yearly revenue and their change on the prior year."""
+    return channels.channel_mix(channel_year_revenue(spark, root))
+
+
 def title_lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
     return channels.title_lifetime_revenue(i.print_sales_usd, i.ebook_sales, i.direct_sales,
