@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 
-def _cell(v, places: int):
+def _cell(v, places: int | None):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -23,7 +23,7 @@ def _cell(v, places: int):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 2)
     if isinstance(v, float):
-        return round(v, places) + 0.0
+        return v + 0.0 if places is None else round(v, places) + 0.0
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -37,7 +37,7 @@ def _cell(v, places: int):
     return v
 
 
-def _rows(records: list[tuple], places: int) -> list[tuple]:
+def _rows(records: list[tuple], places: int | None) -> list[tuple]:
     return [tuple(_cell(v, places) for v in r) for r in records]
 
 
@@ -55,7 +55,7 @@ def _close(a, b) -> bool:
     if a == b:
         return True
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
         return all(_close(x, y) for x, y in zip(a, b))
     return False
@@ -71,6 +71,9 @@ def assert_same_rows(got: list[tuple], want: list[tuple], places: int = 4) -> No
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     if Counter(g) == Counter(w):
         return
-    gs, ws = sorted(g, key=_key), sorted(w, key=_key)
-    bad = [(a, b) for a, b in zip(gs, ws) if not _close(a, b)]
+    # Order by the rounded rows, then compare the exact values with tolerance.
+    order_g = sorted(range(len(g)), key=lambda i: _key(g[i]))
+    order_w = sorted(range(len(w)), key=lambda i: _key(w[i]))
+    raw_g, raw_w = _rows(got, None), _rows(want, None)
+    bad = [(raw_g[i], raw_w[j]) for i, j in zip(order_g, order_w) if not _close(raw_g[i], raw_w[j])]
     assert not bad, f"{len(bad)} differing rows, e.g. {bad[:3]}"
