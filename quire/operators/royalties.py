@@ -55,6 +55,34 @@ def _author_year_totals(lines: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def author_channel_totals(enriched_print: DataFrame, ebook_sales: DataFrame, asin_map: DataFrame,
+                          by_year: bool) -> DataFrame:
+    """Lines and revenue per author (and year) and channel, aggregated before any lookup.
+
+    E-book lines are first reduced per ASIN (and year), then credited to the
+    author of the ASIN's first catalog row, so a best-selling ASIN is summed
+    map-side instead of being joined line by line. Print lines already carry
+    their author from the catalog join.
+    """
+    keys = ["author_id", "year"] if by_year else ["author_id"]
+    p = (
+        enriched_print.filter(F.col("author_id").isNotNull() & F.col("source_file").isNotNull())
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("print_lines"), money_sum("revenue_usd").alias("print_revenue"))
+    )
+    per_asin = (
+        ebook_sales.filter(F.col("asin").isNotNull())
+        .groupBy("asin", *(["year"] if by_year else []))
+        .agg(F.count(F.lit(1)).alias("n"), money_sum("revenue_usd").alias("r"))
+    )
+    e = (
+        per_asin.join(asin_map.filter(F.col("author_id").isNotNull()).select("asin", "author_id"), "asin")
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("ebook_lines"), F.sum("r").cast(MONEY).alias("ebook_revenue"))
+    )
+    return p.join(e, keys, "full")
+
+
 def _due_columns(rate: float) -> list:
     pr = F.coalesce(F.col("print_revenue"), F.lit(0).cast(MONEY))
     er = F.coalesce(F.col("ebook_revenue"), F.lit(0).cast(MONEY))
@@ -72,25 +100,27 @@ def _due_columns(rate: float) -> list:
     ]
 
 
-def royalties_due(authors: DataFrame, enriched_print: DataFrame, enriched_ebook: DataFrame,
-                  year: int = DEFAULT_ROYALTY_YEAR, rate: float = DEFAULT_ROYALTY_RATE) -> DataFrame:
+def royalties_due(authors: DataFrame, enriched_print: DataFrame, ebook_sales: DataFrame,
+                  asin_map: DataFrame, year: int = DEFAULT_ROYALTY_YEAR,
+                  rate: float = DEFAULT_ROYALTY_RATE) -> DataFrame:
     """One row per listed author: lines and revenue of ``year`` per channel and the royalty due.
 
     ``eligible`` is true when both channels had lines. Direct sales and the
     royaltied flag play no part.
     """
-    lines = channel_lines(enriched_print, enriched_ebook).filter(F.col("year") == F.lit(int(year)))
-    totals = _author_year_totals(lines, ["author_id"])
+    y = F.col("year") == F.lit(int(year))
+    totals = author_channel_totals(enriched_print.filter(y), ebook_sales.filter(y), asin_map, False)
     return authors.select("author_id").join(totals, "author_id", "left").select(
         "author_id", *_due_columns(rate)
     )
 
 
-def author_year_royalties(authors: DataFrame, enriched_print: DataFrame, enriched_ebook: DataFrame,
-                          rate: float = DEFAULT_ROYALTY_RATE) -> DataFrame:
+def author_year_royalties(authors: DataFrame, enriched_print: DataFrame, ebook_sales: DataFrame,
+                          asin_map: DataFrame, rate: float = DEFAULT_ROYALTY_RATE) -> DataFrame:
     """Royalties due per listed author for every sale year with at least one line."""
-    lines = channel_lines(enriched_print, enriched_ebook).filter(F.col("year").isNotNull())
-    totals = _author_year_totals(lines, ["author_id", "year"])
+    has_year = F.col("year").isNotNull()
+    totals = author_channel_totals(enriched_print.filter(has_year), ebook_sales.filter(has_year),
+                                   asin_map, True)
     return totals.join(authors.select("author_id"), "author_id", "left_semi").select(
         "author_id", F.col("year").cast("int").alias("year"), *_due_columns(rate)
     )

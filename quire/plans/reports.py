@@ -342,7 +342,7 @@ def approx_ebook_title_units(spark: SparkSession, root: str) -> DataFrame:
 
 def royalties_due(spark: SparkSession, root: str, year: int = 2024, rate: float = 0.30) -> DataFrame:
     i = _inputs(spark, root)
-    return royalties.royalties_due(i.authors, i.sold_print, i.enriched_ebook, year, rate)
+    return royalties.royalties_due(i.authors, i.sold_print, i.ebook_sales, i.asin_map, year, rate)
 
 
 def author_sale_lines(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
@@ -352,13 +352,13 @@ def author_sale_lines(spark: SparkSession, root: str, year: int = 2024) -> DataF
 
 def author_year_royalties(spark: SparkSession, root: str, rate: float = 0.30) -> DataFrame:
     i = _inputs(spark, root)
-    return royalties.author_year_royalties(i.authors, i.sold_print, i.enriched_ebook, rate)
+    return royalties.author_year_royalties(i.authors, i.sold_print, i.ebook_sales, i.asin_map, rate)
 
 
 def royalty_statements(spark: SparkSession, root: str, year: int = 2024,
                        require: str = "both") -> DataFrame:
     i = _inputs(spark, root)
-    due = royalties.royalties_due(i.authors, i.sold_print, i.enriched_ebook, year)
+    due = royalties.royalties_due(i.authors, i.sold_print, i.ebook_sales, i.asin_map, year)
     return royalties.royalty_statements(due, i.authors, require)
 
 

@@ -74,7 +74,8 @@ def run_reports(spark: SparkSession, root: str, out: str, params: Params | None
         counts.append((name, df.count()))
 
     enriched_ebook = enrich.enrich_ebook_sales(ebook_sales, catalog)
-    due = royalties.royalties_due(i.authors, enriched, enriched_ebook, p.year, p.rate)
+    due = royalties.royalties_due(i.authors, enriched, ebook_sales, enrich.asin_author_map(catalog),
+                                  p.year, p.rate)
     kept = materialize(royalties.statement_authors(due, i.authors), f"{out}/work/statement_authors")
     lines = royalties.author_sale_lines(i.authors, enriched, enriched_ebook, p.year)
     sinks.write_statements(royalties.statement_lines(kept, lines, p.year, p.publisher),

@@ -210,11 +210,11 @@ def test_royalties_due_and_eligibility(spark):
                           dict(title="U", year=2023, rev=999, author_id=2, product_id="Q")])
     pr = pr.withColumn("currency", F.lit("USD"))
     eb = spark.createDataFrame(
-        [(1, 2024, "USD", "T", "B1", 2, 50.0)],
-        "author_id long, year int, currency string, title string, asin string, "
-        "reported_net_units long, revenue_usd double",
+        [(2024, "USD", "T", "B1", 2, 50.0), (2024, "USD", "T", None, 2, 7.0)],
+        "year int, currency string, title string, asin string, reported_net_units long, revenue_usd double",
     ).withColumn("revenue_usd", F.col("revenue_usd").cast("decimal(18,2)"))
-    got = {r.author_id: r for r in royalties.royalties_due(authors, pr, eb, 2024).collect()}
+    amap = spark.createDataFrame([("B1", 1)], "asin string, author_id long")
+    got = {r.author_id: r for r in royalties.royalties_due(authors, pr, eb, amap, 2024).collect()}
     assert str(got[1].royalty_due) == "45.00" and got[1].eligible
     assert str(got[2].total_revenue) == "30.00" and not got[2].eligible
     assert got[3].print_lines == 0 and str(got[3].royalty_due) == "0.00"
