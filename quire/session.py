@@ -14,7 +14,11 @@ def shared_dir(spark: SparkSession) -> str:
     setting must be present. A local session without it gets a fresh
     temporary folder, which becomes its checkpoint folder too.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    d = configured or sc.getCheckpointDir()
     if d:
         return d.rstrip("/")
     master = spark.sparkContext.master or ""
