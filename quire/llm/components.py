@@ -1,0 +1,41 @@
+"""Connected components of a link table, computed by Spark joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quire.llm.common import materialized
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every smaller neighbour of a node, and the node, to the smallest of them."""
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    moved = down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).where("a != b")
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """(``node``, ``root``) for every linked node other than the smallest of its component.
+
+    ``links`` has two columns of one orderable type. Stars are contracted
+    until nothing changes, in a number of steps that grows with the logarithm
+    of the component size; each step is checkpointed.
+    """
+    a, b = links.columns
+    now = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b")
+    state = None
+    while True:
+        now = materialized(_small_star(_large_star(now).distinct()).distinct())
+        new = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if new == state:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = new
