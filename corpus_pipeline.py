@@ -6,8 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm import quality, simhash, substrings
-from quire.llm.common import read_table
+from quire.llm import contamination, packing, quality, simhash, substrings
+from quire.llm.common import materialized, read_table
+from quire.llm.queries import tokenizer_file
 from quire.session import shared_dir
 
 
@@ -26,10 +27,23 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return substrings.without_repeats(docs, length=200)
 
 
+def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold a benchmark item."""
+    return contamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"), coverage=0.8)
+
+
+def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the texts' tokens into sequences of 1,024; one row per piece of a document, with its token ids."""
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), capacity=1024)
+    return packing.packed(materialized(pieces), capacity=1024)
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("simhash near-dedup", simhash_near_dedup),
     ("suffix-array dedup", suffix_array_dedup),
+    ("benchmark decontamination", benchmark_decontamination),
+    ("best-fit packing", best_fit_packing),
 ]
 
 
