@@ -31,10 +31,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     of the component size; each step is checkpointed.
     """
     a, b = links.columns
-    now = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b")
+    now = materialized(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").distinct())
     state = None
     while True:
-        now = materialized(_small_star(_large_star(now).distinct()).distinct())
+        now = materialized(_small_star(_large_star(now)).distinct())
         new = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if new == state:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))

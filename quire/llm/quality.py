@@ -155,12 +155,21 @@ def fit_cutoffs(holdout: DataFrame, max_false_rejection: float = 0.05, delta: fl
     the statistics. Strata too small to prove anything are pooled and share
     their cutoffs. Only counts per stratum reach the driver.
     """
-    counts = [
-        F.array(*[F.count_if(side & (F.expr(value) > cutoff)) for cutoff in grid]).alias(f"{name}_{rule}")
+    exceeded = F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), sum((F.expr(value) > cutoff).cast("int") for cutoff in grid).alias("n"))
         for rule, (value, grid) in RULES.items()
-        for name, side in (("good", F.col("good")), ("bad", ~F.col("good")))
-    ]
-    rows = holdout.groupBy("stratum").agg(F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"), *counts).collect()
+    ]))
+    levels = holdout.select("stratum", "good", exceeded.alias("_e")).groupBy("stratum", "good", "_e.rule", "_e.n").count().collect()
+    rows: dict[str, dict] = {}
+    for r in levels:
+        # a document above n cutoffs is rejected by the n strictest
+        side = "good" if r["good"] else "bad"
+        row = rows.setdefault(r["stratum"], {"stratum": r["stratum"], "n_good": 0, "n_bad": 0} | {f"{x}_{rule}": [0] * len(grid) for rule, (_, grid) in RULES.items() for x in ("good", "bad")})
+        row[f"n_{side}"] += r["count"] if r["rule"] == next(iter(RULES)) else 0
+        rejected = row[f"{side}_{r['rule']}"]
+        for i in range(len(rejected) - r["n"], len(rejected)):
+            rejected[i] += r["count"]
+    rows = list(rows.values())
     risk, error = max_false_rejection / len(RULES), delta / max(1, len(rows) * len(RULES))
     # where even a cutoff that rejects no good document would prove nothing, strata are judged together
     small = [r for r in rows if binomial_tail(0, r["n_good"], risk) > error]
