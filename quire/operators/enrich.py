@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.money import money, round2
+from quire.operators.joins import spread_lookup
 
 #: Default spot rate (US dollars per pound) for GBP print sales.
 DEFAULT_GBP_SPOT = 1.3328
@@ -112,4 +113,4 @@ def enrich_ebook_sales(ebook_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     lines with a null or unlisted ASIN get a null author.
     """
     authors = asin_author_map(catalog).select("asin", "author_id")
-    return ebook_sales.join(authors, "asin", "left").select(*ebook_sales.columns, "author_id")
+    return spread_lookup(ebook_sales, authors, "asin", F.struct("source_file", "row_no"), "left").select(*ebook_sales.columns, "author_id")

@@ -1,26 +1,21 @@
-"""Join helpers that keep broadcasts behind a checked size."""
+"""Lookups on keys that may hold a large share of the rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that is shipped to every task as a broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Parts that the rows of one key are dealt into.
+PARTS = 16
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only if it proves to hold ``max_rows`` rows or fewer.
+def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per ``key``, without gathering a key's rows in one task.
 
-    The check is a row count of the side to be broadcast; the side is
-    cached for it, so the join reuses the counted rows instead of computing
-    them again. Beyond the bound the side is returned as is, and Spark plans
-    a shuffle join, with adaptive execution splitting skewed partitions of
-    the large side.
+    The rows of a key are dealt into ``PARTS`` parts by ``spread_by``, and the
+    lookup is repeated once for each part. No broadcast is forced: Spark ships
+    the lookup whole where it measures it to be small.
     """
-    small = small.persist()
-    n = small.count()
-    if n <= max_rows:
-        return F.broadcast(small)
-    small.unpersist()
-    return small
+    parts = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = rows.withColumn("_part", F.coalesce(F.pmod(F.xxhash64(spread_by), F.lit(PARTS)).cast("int"), F.lit(0)))
+    return dealt.join(parts, [key, "_part"], how).drop("_part")

@@ -44,17 +44,6 @@ def author_sale_lines(authors: DataFrame, enriched_print: DataFrame, enriched_eb
     return lines.join(authors.select("author_id"), "author_id", "left_semi").select(*SALE_LINE_COLUMNS)
 
 
-def _author_year_totals(lines: DataFrame, by: list[str]) -> DataFrame:
-    is_print = F.col("channel") == F.lit("print")
-    is_ebook = F.col("channel") == F.lit("ebook")
-    return lines.groupBy(*by).agg(
-        F.count_if(is_print).alias("print_lines"),
-        F.count_if(is_ebook).alias("ebook_lines"),
-        money_sum(F.when(is_print, F.col("revenue_usd"))).alias("print_revenue"),
-        money_sum(F.when(is_ebook, F.col("revenue_usd"))).alias("ebook_revenue"),
-    )
-
-
 def author_channel_totals(enriched_print: DataFrame, ebook_sales: DataFrame, asin_map: DataFrame,
                           by_year: bool) -> DataFrame:
     """Lines and revenue per author (and year) and channel, aggregated before any lookup.
@@ -155,53 +144,45 @@ def royalty_statements(due: DataFrame, authors: DataFrame, require: str = "both"
     )
 
 
-ROW_FORMAT = "%-20s  %-20s  %-20s  %12s  %14s"
+#: One sales line of a statement: units and US dollars first, then what was sold.
+ROW_FORMAT = "%10s %14s | %-20s | %-20s | %-8s"
 
 
 def statement_lines(kept: DataFrame, sale_lines: DataFrame, year: int,
                     publisher: str, width: int = 20) -> DataFrame:
     """The text of every statement, one row per printed line.
 
-    ``kept`` is the output of :func:`statement_authors`. Rows carry
-    ``statement_key``, a section number and sort keys so that a
+    ``kept`` is the output of :func:`statement_authors`. A statement opens
+    with the amount to pay, then lists each channel's sales above their sum.
+    Rows carry ``statement_key``, a section number and sort keys so that a
     range-partitioned, sorted write lays each statement out in order;
     detail lines are never collected per author.
     """
-    y = int(year)
-
-    def fixed(section: int, order: int, text):
-        return F.struct(F.lit(section).alias("section"), F.lit(f"{order:04d}").alias("k1"),
-                        F.lit("").alias("k2"), text.alias("text"))
-
-    def money_text(c: str):
-        return F.coalesce(F.col(c).cast("string"), F.lit("0.00"))
-
-    header = F.format_string(ROW_FORMAT, F.lit("currency"), F.lit("title"), F.lit("product"),
-                             F.lit("units"), F.lit("revenue_usd"))
-    frame = kept.select(
-        "statement_key",
-        F.explode(F.array(
-            fixed(0, 0, F.lit(f"{y} royalty report - {publisher}")),
-            fixed(0, 1, F.coalesce(F.col("full_name"), F.lit(""))),
-            fixed(2, 0, F.lit(f"Print sales in {y} from annual reports")),
-            fixed(2, 1, header),
-            fixed(4, 0, F.concat(F.lit(f"Print net revenue {y}: "), money_text("print_revenue"))),
-            fixed(5, 0, F.lit(f"E-book sales in {y} from monthly reports")),
-            fixed(5, 1, header),
-            fixed(7, 0, F.concat(F.lit(f"E-book net revenue {y}: "), money_text("ebook_revenue"))),
-            fixed(8, 0, F.concat(F.lit("Total net revenue: "), money_text("total_revenue"))),
-            fixed(9, 0, F.concat(F.lit("Royalty due: "), money_text("royalty_due"))),
-        )).alias("l"),
-    ).select("statement_key", "l.section", "l.k1", "l.k2", "l.text")
+    def usd(c: str):
+        return F.format_string("%14s USD", F.coalesce(F.col(c).cast("string"), F.lit("0.00")))
+
+    columns = F.format_string(ROW_FORMAT, *map(F.lit, ("Units", "USD", "Title", "Product", "Currency")))
+    texts = [
+        (0, F.lit(f"{publisher}: statement of royalties, {int(year)}")),
+        (0, F.concat(F.lit("To: "), F.coalesce(F.col("full_name"), F.lit("")))),
+        (0, F.concat(F.lit("Payable:    "), usd("royalty_due"))),
+        (0, F.concat(F.lit("On sales of:"), usd("total_revenue"))),
+        (2, F.lit("PRINT")), (2, columns), (4, F.concat(F.lit("Sum of print:  "), usd("print_revenue"))),
+        (5, F.lit("E-BOOK")), (5, columns), (7, F.concat(F.lit("Sum of e-book: "), usd("ebook_revenue"))),
+    ]
+    frame = kept.select("statement_key", F.inline(F.array(*[
+        F.struct(F.lit(section).alias("section"), F.lit(f"{k:04d}").alias("k1"), F.lit("").alias("k2"), text.alias("text"))
+        for k, (section, text) in enumerate(texts)
+    ])))
 
     keyed = sale_lines.join(kept.select("author_id", "statement_key"), "author_id", "inner")
     text = F.format_string(
         ROW_FORMAT,
-        cell(F.coalesce(F.col("currency"), F.lit("")), width),
-        cell(F.coalesce(F.col("title"), F.lit("")), width),
-        cell(F.coalesce(F.col("product"), F.lit("")), width),
         F.coalesce(F.col("units").cast("string"), F.lit("")),
         F.coalesce(F.col("revenue_usd").cast("string"), F.lit("")),
+        cell(F.coalesce(F.col("title"), F.lit("")), width),
+        cell(F.coalesce(F.col("product"), F.lit("")), width),
+        cell(F.coalesce(F.col("currency"), F.lit("")), width),
     )
     details = keyed.select(
         "statement_key",

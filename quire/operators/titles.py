@@ -33,6 +33,21 @@ def monthly_average(revenue: str, months: str = "months_in_print"):
     return round2(F.try_divide(F.col(revenue).cast("double"), F.col(months)))
 
 
+def title_sales(print_sales_usd: DataFrame) -> DataFrame:
+    """Print sales summed per ISBN, year and the sales-side keys of the title reports.
+
+    Joined to the catalog instead of single lines, no ISBN's lines meet in one
+    task. Columns that tell lines apart are null.
+    """
+    keys = ["isbn_13", "year", "title", "author", "page_count"]
+    sums = print_sales_usd.groupBy(*keys).agg(
+        F.sum("net_units").alias("net_units"), money_sum("revenue_usd").alias("revenue_usd")
+    )
+    return sums.select(*[
+        F.col(f.name) if f.name in sums.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in print_sales_usd.schema
+    ])
+
+
 def title_year_report(enriched: DataFrame, keys: Sequence[str] = TITLE_YEAR_KEYS) -> DataFrame:
     """Units and revenue per title-year key; rows with a null key are left out.
 
@@ -211,13 +226,13 @@ def product_line_year_revenue(enriched: DataFrame) -> DataFrame:
 def uncatalogued_print_sales(print_sales_usd: DataFrame, catalog: DataFrame) -> DataFrame:
     """Print sales whose ISBN has no catalog entry, per ISBN (0 for none)."""
     listed = catalog.filter(F.col("isbn_13").isNotNull()).select("isbn_13").distinct()
-    orphan = print_sales_usd.join(listed, "isbn_13", "left_anti")
-    return orphan.groupBy("isbn_13").agg(
+    totals = print_sales_usd.groupBy("isbn_13").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("net_units").cast("long").alias("net_units"),
         money_sum("revenue_usd").alias("revenue_usd"),
         F.array_sort(F.collect_set("year")).alias("years"),
     )
+    return totals.join(listed, "isbn_13", "left_anti")
 
 
 def unsold_catalog_titles(print_sales_usd: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.operators import enrich
+from quire.operators import enrich, titles
 from quire.sources import ingest
 from quire.sources.tables import read_source
 
@@ -25,6 +25,12 @@ class Params:
     rate: float = 0.30
     goal: float = 10000.0
     publisher: str = "the publisher"
+    first_year: int = 2016
+
+    @property
+    def years(self) -> range:
+        """The sale years of the cross-tabs, up to that of ``as_of``."""
+        return range(self.first_year, self.as_of.year + 1)
 
 
 @dataclass
@@ -79,6 +85,11 @@ class Inputs:
         """Enriched print rows that have a sales side (no unsold catalog rows)."""
         return enrich.enrich_sold(self.print_sales_usd, self.catalog)
 
+    @cached_property
+    def sold_titles(self) -> DataFrame:
+        """``sold_print`` with the lines of a title, year and page count summed, for reports that sum them anyway."""
+        return enrich.enrich_sold(titles.title_sales(self.print_sales_usd), self.catalog)
+
     @cached_property
     def asin_map(self) -> DataFrame:
         return enrich.asin_author_map(self.catalog)

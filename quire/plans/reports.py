@@ -9,6 +9,7 @@ lazy DataFrame.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -227,7 +228,7 @@ def ebook_summary_tables(spark: SparkSession, root: str) -> ebook.EbookSummary:
 def title_year_report(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF,
                       gbp_spot: float = enrich.DEFAULT_GBP_SPOT) -> DataFrame:
     """Units, revenue and monthly average per title and sale year."""
-    return titles.title_year_report(_inputs(spark, root, as_of=as_of, gbp_spot=gbp_spot).sold_print)
+    return titles.title_year_report(_inputs(spark, root, as_of=as_of, gbp_spot=gbp_spot).sold_titles)
 
 
 def frontlist_report(spark: SparkSession, root: str, months: float = 12,
@@ -248,12 +249,12 @@ def top_title_years(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return titles.top_title_years(title_year_report(spark, root), k)
 
 
-def title_year_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return titles.title_year_pivot(_inputs(spark, root).sold_print)
+def title_year_pivot(spark: SparkSession, root: str, years: Sequence[int] = Params().years) -> DataFrame:
+    return titles.title_year_pivot(_inputs(spark, root).sold_titles, years)
 
 
-def sales_year_alignment(spark: SparkSession, root: str) -> DataFrame:
-    return titles.sales_year_alignment(_inputs(spark, root).sold_print)
+def sales_year_alignment(spark: SparkSession, root: str, years: Sequence[int] = Params().years) -> DataFrame:
+    return titles.sales_year_alignment(_inputs(spark, root).sold_titles, years)
 
 
 def latest_year_print_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from quire.operators import dashboard, enrich, lifetime, royalties, stats, title
 from quire.plans.inputs import DEFAULT_AS_OF, Inputs, Params
 from quire.plans.reports import trimmed_mean_of
 from quire.session import shared_dir
+from quire.sources import ingest
 
 #: Measures of the frontlist statistics in the title performance exports.
 EXPORT_DESCRIBE_MEASURES = ("months_in_print", "net_units", "revenue_usd", "monthly_avg")
@@ -32,7 +33,8 @@ def run_reports(spark: SparkSession, root: str, out: str, params: Params | None
     """Ingest every source under ``root`` and write all reports below ``out``.
 
     Writes the eight reports (``reports/<name>``), replaces the print sales,
-    e-book sales, public domain and royaltied tables (``tables/<name>``),
+    e-book sales, direct sales, exchange rate (wide and long), public domain
+    and royaltied tables (``tables/<name>``),
     writes one statement per eligible author (``statements/``) and the
     dashboard. All dates come from ``params``.
     """
@@ -52,6 +54,9 @@ def run_reports(spark: SparkSession, root: str, out: str, params: Params | None
     counts: list[tuple[str, int]] = []
     print_sales = table(i.print_sales, "print_sales")
     ebook_sales = table(i.ebook_sales, "ebook_sales")
+    table(i.direct_sales, "direct_sales")
+    table(i.fx_rates, "fx_rates")
+    table(ingest.ingest_fx_rates(i.fx_rates), "monthly_rates")
     counts += [("print_sales", print_sales.count()), ("ebook_sales", ebook_sales.count())]
 
     catalog = materialize(i.catalog, f"{out}/reports/catalog")
@@ -60,8 +65,8 @@ def run_reports(spark: SparkSession, root: str, out: str, params: Params | None
     title_years = materialize(titles.title_year_report(enriched), f"{out}/reports/title_years")
     frontlist = materialize(titles.frontlist_report(title_years), f"{out}/reports/frontlist")
     product_lines = materialize(titles.product_line_report(title_years), f"{out}/reports/product_lines")
-    pivot = materialize(titles.title_year_pivot(enriched), f"{out}/reports/title_pivot")
-    by_years = materialize(titles.sales_year_alignment(enriched), f"{out}/reports/by_years")
+    pivot = materialize(titles.title_year_pivot(enriched, p.years), f"{out}/reports/title_pivot")
+    by_years = materialize(titles.sales_year_alignment(enriched, p.years), f"{out}/reports/by_years")
     public_domain = materialize(lifetime.public_domain_report(enriched, catalog),
                                 f"{out}/reports/public_domain")
     royaltied = materialize(lifetime.royaltied_report(enriched, catalog), f"{out}/reports/royaltied")
@@ -114,7 +119,7 @@ def run_title_exports(spark: SparkSession, root: str, out: str, params: Params |
     for name, df in outputs.items():
         path = f"{out}/{name}"
         sinks.export_csv(df, path)
-        counts.append((name, spark.read.option("header", True).csv(path).count()))
+        counts.append((name, spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()))
     return _manifest(spark, counts)
 
 

@@ -19,13 +19,16 @@ def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as CSV with a header row, replacing an earlier export.
 
     Array columns are written as JSON text, since CSV holds flat values only.
+    Texts keep their spaces; quotes are doubled, so values with line breaks
+    need a reader's ``multiLine`` option.
     """
     cols = [
         F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("array", "struct", "map")
         else F.col(f.name)
         for f in df.schema
     ]
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    writer = df.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def replace_table(df: DataFrame, name: str, path: str) -> None:

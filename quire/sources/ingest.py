@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quire.functions.dates import months_in_print, parse_period
 from quire.functions.flags import parse_flag
 from quire.functions.money import money, round2
-from quire.operators.joins import bounded_broadcast
+from quire.operators.joins import spread_lookup
 from quire.sources.schemas import FX_CURRENCIES
 
 #: Currencies an e-book royalty can be converted from; USD converts at 1.0 and
@@ -57,13 +57,12 @@ def print_file_period(source_file: Column | str) -> dict[str, Column]:
 def drop_trailer(lines: DataFrame, file_col: str = "source_file", row_col: str = "row_no") -> DataFrame:
     """Drop the line with the highest line number of every file.
 
-    The last-line table has one row per file; it is broadcast when its size
-    is proven small, so the lines themselves are never shuffled by file (a
-    single huge file would otherwise land in one task).
+    The last-line table has one row per file. Where it is too large to ship
+    whole, the lines of a file are spread over several tasks.
     """
     last = lines.groupBy(file_col).agg(F.max(row_col).alias("_last_row_no"))
     return (
-        lines.join(bounded_broadcast(last), file_col, "inner")
+        spread_lookup(lines, last, file_col, F.col(row_col))
         .filter(F.col(row_col) < F.col("_last_row_no"))
         .drop("_last_row_no")
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,20 +33,10 @@ def read_table(spark: SparkSession, path: str, name: str,
     Catalyst prunes it to the columns a report needs.
     """
     schema = schema or SCHEMAS[name]
-    check_columns(_file_columns(spark, path), REQUIRED.get(name, ()), name)
+    check_columns(spark.read.parquet(path).columns, REQUIRED.get(name, ()), name)
     return spark.read.schema(schema).parquet(path)
 
 
-@lru_cache(maxsize=256)
-def _cached_columns(app_id: str, path: str, spark: SparkSession) -> tuple[str, ...]:
-    return tuple(spark.read.parquet(path).columns)
-
-
-def _file_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names in a source's own schema, read once per session and path."""
-    return _cached_columns(spark.sparkContext.applicationId, path, spark)
-
-
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read source ``name`` from the input folder ``root``."""
     return read_table(spark, table_path(root, name), name)
