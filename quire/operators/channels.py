@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,3 +100,28 @@ def channel_mix(channel_years: DataFrame) -> DataFrame:
         F.lag("revenue_usd").over(prior).alias("prior_revenue_usd"),
         F.try_divide(rev - F.lag(rev).over(prior), F.abs(F.lag(rev).over(prior))).alias("change"),
     )
+
+
+def title_run_rate(print_sales_usd: DataFrame, ebook_sales: DataFrame, direct_sales: DataFrame,
+                   catalog: DataFrame, asin_map: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Revenue per catalog ISBN in the twelve whole months before ``as_of``, and a twelfth of it.
+
+    Print reports cover years, so the year before counts with the share of its
+    months that lie in the window.
+    """
+    month = as_of.replace(day=1)
+    first = month.replace(year=month.year - 1)
+    # twelfths of a print year, so that sums stay exact until they are rounded
+    twelfths = F.when(F.col("year") == month.year, 12 * int(month.month > 1)).when(F.col("year") == month.year - 1, 13 - month.month)
+    revenue = title_lifetime_revenue(
+        print_sales_usd.withColumn("revenue_usd", F.col("revenue_usd") * twelfths),
+        ebook_sales.filter((F.col("period") >= F.lit(first)) & (F.col("period") < F.lit(month))),
+        direct_sales.filter((F.col("sale_date") >= F.lit(first)) & (F.col("sale_date") < F.lit(month))),
+        catalog, asin_map,
+    ).withColumn("print_revenue", F.bround(F.col("print_revenue") / 12, 2).cast(MONEY))
+    names = catalog.filter(F.col("isbn_13").isNotNull()).groupBy("isbn_13").agg(F.min_by("catalog_title", "row_no").alias("title"))
+    trailing = (F.col("print_revenue") + F.col("ebook_revenue") + F.col("direct_revenue")).cast(MONEY)
+    return revenue.join(names, "isbn_13").select(
+        "isbn_13", "title", "print_revenue", "ebook_revenue", "direct_revenue",
+        trailing.alias("trailing_revenue"), (trailing.cast("double") / 12).alias("run_rate"),
+    )

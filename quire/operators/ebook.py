@@ -180,3 +180,20 @@ def ebook_summary(ebook_sales: DataFrame, k: int = 10) -> EbookSummary:
         lines_by_month=ebook_lines_by_month(ebooks),
         top_titles=top_ebook_titles(ebook_title_totals(ebooks), k),
     )
+
+
+def pages_read_revenue(page_lines: DataFrame, asin_map: DataFrame) -> DataFrame:
+    """Pages read and their US dollar royalties per ASIN and month, with the royalty author.
+
+    ``page_lines`` are the ingested lines of the pages-read sheets with their
+    ``pages_read``. Lines are summed before the author is looked up.
+    """
+    sums = page_lines.groupBy("asin", "period").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("pages_read"), F.lit(0)).cast("long").alias("pages_read"),
+        F.coalesce(money_sum("revenue_usd"), F.lit(0).cast(MONEY)).alias("revenue_usd"),
+    )
+    rate = F.try_divide(F.col("revenue_usd").cast("double") * 1000, F.col("pages_read"))
+    return sums.join(asin_map.select("asin", "author_id"), "asin", "left").select(
+        "asin", "period", "lines", "pages_read", "revenue_usd", rate.alias("usd_per_1000_pages"), "author_id"
+    )

@@ -6,7 +6,7 @@ catalog rows of that product, so the join sees one row per product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.money import MONEY, money_sum
@@ -71,3 +71,25 @@ def segment_by_product_line(report: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc_nulls_last("monthly_avg"), "product_line")
     )
+
+
+def product_year_revenue(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Print revenue per product and sale year, with the product's total over all years.
+
+    Title and flags are those of the product's first catalog row.
+    """
+    entry = F.min_by(F.struct(F.col("catalog_title").alias("title"), "public_domain_work", "royaltied"), "row_no")
+    products = catalog.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(entry.alias("p"))
+    sums = enriched.filter(F.col("product_id").isNotNull() & F.col("year").isNotNull()).groupBy("product_id", "year").agg(
+        F.coalesce(money_sum("revenue_usd"), F.lit(0).cast(MONEY)).alias("revenue_usd")
+    )
+    total = F.sum("revenue_usd").over(Window.partitionBy("product_id")).cast(MONEY)
+    return sums.withColumn("total_revenue", total).join(products, "product_id").select(
+        "product_id", "year", "p.title", "p.public_domain_work", "p.royaltied", "revenue_usd", "total_revenue"
+    )
+
+
+def product_year_pivot(product_years: DataFrame) -> DataFrame:
+    """The same table with one column per year found in the data."""
+    keys = ["product_id", "title", "public_domain_work", "royaltied", "total_revenue"]
+    return product_years.groupBy(*keys).pivot("year").agg(F.first("revenue_usd"))

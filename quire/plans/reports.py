@@ -28,6 +28,8 @@ from quire.operators import (
     validation,
 )
 from quire.plans.inputs import DEFAULT_AS_OF, Inputs, Params
+from quire.session import shared_dir
+from quire.sinks import write_report
 from quire.sources import ingest
 from quire.sources.tables import read_source
 
@@ -378,3 +380,29 @@ def revenue_dashboard(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_
 
 def dashboard_display(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.dashboard_display(revenue_dashboard(spark, root))
+
+
+def frontlist_trimmed_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, extremes and median of the trimmed frontlist's measures."""
+    return stats.describe(frontlist_trimmed_rows(spark, root), titles.DESCRIBE_MEASURES, probs=(0.5,))
+
+
+def title_run_rate(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Trailing twelve-month revenue per catalog ISBN over all channels, and its monthly rate."""
+    i = _inputs(spark, root, as_of=as_of)
+    return channels.title_run_rate(i.print_sales_usd, i.ebook_sales, i.direct_sales, i.catalog, i.asin_map, as_of)
+
+
+def product_year_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly and lifetime print revenue per product; also written with a column per year."""
+    i = _inputs(spark, root)
+    years = lifetime.product_year_revenue(i.sold_titles, i.catalog)
+    write_report(lifetime.product_year_pivot(years), f"{shared_dir(spark)}/product_years")
+    return years
+
+
+def pages_read_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Pages read and their royalties per e-book and month."""
+    i = _inputs(spark, root)
+    lines = ingest.ingest_ebook_reports(i.raw("ebook_report_lines"), i.fx_rates, {1: "pages read"}, ("pages_read",))
+    return ebook.pages_read_revenue(lines, i.asin_map)

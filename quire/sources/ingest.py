@@ -98,16 +98,18 @@ def ebook_rate(currency: Column) -> Column:
     return rate
 
 
-def ingest_ebook_reports(lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
+def ingest_ebook_reports(lines: DataFrame, fx_rates: DataFrame, sheets: dict[int, str] = EBOOK_SHEETS,
+                         extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed e-book sales from royalty workbook lines.
 
-    Sheet 1 (pages read) is skipped. Every line is dated from its workbook
+    ``sheets`` names the sheets to keep, by default all but pages read;
+    ``extra`` columns of the lines are kept as well. Every line is dated from its workbook
     banner and joined to the wide monthly rate row of that period (a
     broadcast of the rate table, which holds one row per month). A period missing from the rate
     table fails the job, whatever the line's currency. Unsupported or null
     currencies convert to 0 and are flagged ``unsupported``.
     """
-    body = lines.filter(F.col("sheet").isin(*EBOOK_SHEETS))
+    body = lines.filter(F.col("sheet").isin(*sheets))
     p = parse_period("banner")
     body = body.select(
         "*",
@@ -126,7 +128,7 @@ def ingest_ebook_reports(lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
         ).otherwise(F.lit(True))
     )
     supported = F.col("currency").isin(*EBOOK_CURRENCIES)
-    sheet_label = F.when(F.col("sheet") == 0, F.lit(EBOOK_SHEETS[0])).otherwise(F.lit(EBOOK_SHEETS[2]))
+    sheet_label = F.coalesce(*[F.when(F.col("sheet") == k, F.lit(name)) for k, name in sheets.items()])
     return joined.select(
         "source_file",
         sheet_label.alias("sheet"),
@@ -147,6 +149,7 @@ def ingest_ebook_reports(lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
         .otherwise(money(F.lit(0)))
         .alias("revenue_usd"),
         F.when(supported, F.lit("converted")).otherwise(F.lit("unsupported")).alias("fx_status"),
+        *extra,
     )
 
 
