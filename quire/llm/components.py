@@ -18,7 +18,7 @@ def _unsettled(links: DataFrame) -> DataFrame:
     return around.where("least < node and (most > node or below > least)").select("node", "least")
 
 
-def _looked_up(links: DataFrame, lookup: DataFrame, key: str, other: str, how: str = "inner") -> DataFrame:
+def looked_up(links: DataFrame, lookup: DataFrame, key: str, other: str, how: str = "inner") -> DataFrame:
     """``links`` joined to ``lookup`` on ``key``: in place if it is small, else with a hub's links dealt to several tasks."""
     if lookup.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         return links.join(F.broadcast(lookup), key, how)
@@ -28,12 +28,12 @@ def _looked_up(links: DataFrame, lookup: DataFrame, key: str, other: str, how: s
 def _contracted(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """``links`` after one large-star and one small-star step."""
     # every larger neighbour of a node moves to the node's smallest neighbour
-    up = _looked_up(links, unsettled.withColumnRenamed("node", "root"), "root", "node", "left").select(
+    up = looked_up(links, unsettled.withColumnRenamed("node", "root"), "root", "node", "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
     # of several smaller neighbours of a node, all move to the smallest
     below = materialized(up.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most")))
-    moved = _looked_up(up, below.where("least < most").select("node", "least"), "node", "root").select(
+    moved = looked_up(up, below.where("least < most").select("node", "least"), "node", "root").select(
         F.col("root").alias("node"), F.col("least").alias("root")
     )
     return moved.where("node != root").unionByName(below.select("node", F.col("least").alias("root"))).distinct()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.common import materialized
-from quire.llm.components import component_roots
+from quire.llm.components import component_roots, looked_up
 
 BITS = 64
 SEED = 42
@@ -173,8 +173,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     roots = component_roots(links_within(distinct, distance))
     # the component's smallest document may have another fingerprint than its root
     grouped = materialized(distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))
-    least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(grouped.join(least, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    least = materialized(grouped.groupBy("root").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1"))
+    groups = looked_up(grouped, least, "root", "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id"))
+    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
