@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -214,14 +214,15 @@ def blocks_of(docs: DataFrame, text: str) -> DataFrame:
     return materialized(docs.mapInArrow(pack, "rows binary, n_bytes long").withColumn("block", F.monotonically_increasing_id()))
 
 
-def repeats_removed(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
+def repeats_removed(docs: DataFrame, length: int = 200, text: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with a struct ``removal``: ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
     Removed is each byte of ``text`` (as UTF-8) that lies in a string of
     ``length`` bytes which also starts anywhere else, in the same text or
     another; overlaps count, and all copies go. ``n_spans`` counts the maximal
     removed runs. A null text is empty. ``length`` is 64 or more. An existing
-    column ``removal`` is replaced.
+    column ``removal`` is replaced. If ``decoded``, ``kept`` is a string,
+    without the parts of characters that a cut has left.
     """
     if length < 64:
         raise ValueError("length must be 64 or more")
@@ -257,7 +258,8 @@ def repeats_removed(docs: DataFrame, length: int = 200, text: str = "text") -> D
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 table, data, ends, b = read(row["rows"])
                 runs = run_codes(b, row["runs"])
                 whole = (runs == REPEATED) | (runs == REPEATED_SHOWN)
@@ -274,37 +276,28 @@ def repeats_removed(docs: DataFrame, length: int = 200, text: str = "text") -> D
                 found = []
                 for start, end in zip(np.append(0, ends[:-1]), ends):
                     cut = gone[start:end]
+                    kept = bytes_[start:end][~cut].tobytes()
                     found.append({
                         "n_bytes": int(end - start), "n_removed": int(cut.sum()),
                         "n_spans": int(np.count_nonzero(np.diff(cut.astype(np.int8), prepend=0) == 1)),
-                        "kept": bytes_[start:end][~cut].tobytes(),
+                        "kept": kept.decode("utf-8", "ignore") if decoded else kept,
                     })
-                kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+                kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.string() if decoded else pa.binary())])
                 yield from table.append_column("removal", pa.array(found, kind)).to_batches()
 
     runs = judged(blocks.mapInPandas(run_names, NAMES)).withColumnRenamed("codes", "runs")
     marked = materialized(runs)
     windows = judged(blocks.join(marked, "block").mapInPandas(window_names, NAMES)).withColumnRenamed("codes", "windows")
-    schema = StructType([*docs.schema, *StructType.fromDDL("removal struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")])
+    schema = StructType([*docs.schema, *StructType.fromDDL(f"removal struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if decoded else 'binary'}>")])
     return blocks.join(marked, "block", "left").join(windows, "block", "left").select("rows", "runs", "windows").mapInArrow(remove, schema)
 
 
-def _decoded(kept: Column) -> Column:
-    """Bytes as text, without the parts of characters that a cut has left."""
-
-    @F.pandas_udf("string")
-    def decode(values: pd.Series) -> pd.Series:
-        return values.map(lambda b: b.decode("utf-8", "ignore"))
-
-    return decode.asNondeterministic()(kept)
-
-
 def without_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
     """``docs`` with repeated strings cut from ``text``, other columns unchanged.
 
     Parts of characters at a cut go too. Documents of which nothing but white
     space is left are dropped, documents that had no text stay.
     """
-    cut = repeats_removed(docs, length, text)
-    left = F.when(F.col("removal.n_removed") == 0, F.col(text)).otherwise(_decoded(F.col("removal.kept")))
+    cut = repeats_removed(docs, length, text, decoded=True)
+    left = F.when(F.col("removal.n_removed") == 0, F.col(text)).otherwise(F.col("removal.kept"))
     return cut.withColumn(text, left).where((F.col("removal.n_removed") == 0) | F.col(text).rlike(r"\S")).select(docs.columns)
