@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.stats import DESCRIBE_PERCENTILES, long_values, pct_name
+from quire.session import shared_dir
 
 #: Sketch accuracy of ``percentile_approx``: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -57,16 +58,17 @@ def approx_distinct_products(ebook_sales: DataFrame, rsd: float = DISTINCT_RSD)
 def approx_ebook_title_units(ebook_sales: DataFrame, share: float = 0.0075) -> DataFrame:
     """Titles whose net units reach ``share`` of all positive net units.
 
-    One scan: units are summed per title with map-side combining, and the
-    total of positive units is taken from the same per-title partial sums,
-    so no second pass over the lines is needed. Estimates are exact sums.
+    One scan: units are summed per title with map-side combining and kept in
+    the shared folder; the total of positive units comes from those sums, not
+    from a second pass over the lines. Estimates are exact sums.
     """
+    shared_dir(ebook_sales.sparkSession)
     per_title = ebook_sales.groupBy("title").agg(
         F.coalesce(F.sum("computed_net_units"), F.lit(0)).cast("long").alias("est_units"),
         F.coalesce(
             F.sum(F.when(F.col("computed_net_units") > 0, F.col("computed_net_units"))), F.lit(0)
         ).alias("_pos"),
-    )
+    ).checkpoint(eager=True)
     total = per_title.agg(F.sum("_pos").alias("_u"))
     # ``total`` is a single-row global aggregate.
     return per_title.filter(F.col("title").isNotNull()).join(F.broadcast(total), how="inner") \
