@@ -22,7 +22,7 @@ def product_lifetime_revenue(enriched: DataFrame) -> DataFrame:
     )
 
 
-def lifetime_report(enriched: DataFrame, catalog: DataFrame, flag: str | None,
+def product_lifetimes(enriched: DataFrame, catalog: DataFrame, flag: str | None,
                     only_flagged: bool = True) -> DataFrame:
     """Lifetime revenue, age and monthly average per catalog row of each sold product.
 
@@ -46,7 +46,15 @@ def lifetime_report(enriched: DataFrame, catalog: DataFrame, flag: str | None,
         "product_id", "catalog_row_no", "title", "product_line", "total_revenue",
         "months_in_print", *([flag] if flag else []),
         monthly_average("total_revenue").alias("monthly_avg"),
-    ).orderBy(F.desc_nulls_last("monthly_avg"), "product_id", "catalog_row_no")
+    )
+
+
+def lifetime_report(enriched: DataFrame, catalog: DataFrame, flag: str | None,
+                    only_flagged: bool = True) -> DataFrame:
+    """The product lifetimes, best monthly average first."""
+    return product_lifetimes(enriched, catalog, flag, only_flagged).orderBy(
+        F.desc_nulls_last("monthly_avg"), "product_id", "catalog_row_no"
+    )
 
 
 def public_domain_report(enriched: DataFrame, catalog: DataFrame, only_flagged: bool = True) -> DataFrame:

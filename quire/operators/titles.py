@@ -66,12 +66,17 @@ def title_year_report(enriched: DataFrame, keys: Sequence[str] = TITLE_YEAR_KEYS
     )
 
 
-def frontlist_report(title_years: DataFrame, months: float = 12) -> DataFrame:
-    """Title-years of titles in print for under ``months``, best monthly average first.
+def frontlist(title_years: DataFrame, months: float = 12) -> DataFrame:
+    """Title-years of titles in print for under ``months``, in no order.
 
     Future titles (negative age) qualify.
     """
-    return title_years.filter(F.col("months_in_print") < F.lit(float(months))).orderBy(
+    return title_years.filter(F.col("months_in_print") < F.lit(float(months)))
+
+
+def frontlist_report(title_years: DataFrame, months: float = 12) -> DataFrame:
+    """The frontlist, best monthly average first."""
+    return frontlist(title_years, months).orderBy(
         F.desc_nulls_last("monthly_avg"), "isbn_13", "year", "title"
     )
 

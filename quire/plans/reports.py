@@ -238,6 +238,11 @@ def frontlist_report(spark: SparkSession, root: str, months: float = 12,
     return titles.frontlist_report(title_year_report(spark, root, as_of), months)
 
 
+def _frontlist(spark: SparkSession, root: str) -> DataFrame:
+    """The frontlist without an order, for reports that summarize it."""
+    return titles.frontlist(title_year_report(spark, root))
+
+
 def product_line_report(spark: SparkSession, root: str) -> DataFrame:
     return titles.product_line_report(title_year_report(spark, root))
 
@@ -273,8 +278,13 @@ def royaltied_report(spark: SparkSession, root: str, only_flagged: bool = True)
     return lifetime.royaltied_report(i.sold_print, i.catalog, only_flagged)
 
 
+def _public_domain(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return lifetime.product_lifetimes(i.sold_print, i.catalog, "public_domain_work")
+
+
 def public_domain_by_product_line(spark: SparkSession, root: str) -> DataFrame:
-    return lifetime.segment_by_product_line(public_domain_report(spark, root))
+    return lifetime.segment_by_product_line(_public_domain(spark, root))
 
 
 # ------------------------------------------------------------ statistics
@@ -285,11 +295,11 @@ def title_year_describe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frontlist_describe(spark: SparkSession, root: str) -> DataFrame:
-    return stats.describe(frontlist_report(spark, root), titles.DESCRIBE_MEASURES)
+    return stats.describe(_frontlist(spark, root), titles.DESCRIBE_MEASURES)
 
 
 def public_domain_describe(spark: SparkSession, root: str) -> DataFrame:
-    return stats.describe(public_domain_report(spark, root),
+    return stats.describe(_public_domain(spark, root),
                           ("total_revenue", "months_in_print", "monthly_avg"))
 
 
@@ -300,12 +310,11 @@ def large_format_describe(spark: SparkSession, root: str) -> DataFrame:
 
 def frontlist_revenue_bounds(spark: SparkSession, root: str, lo: float = 0.05,
                              hi: float = 0.95) -> DataFrame:
-    return stats.quantile_bounds(frontlist_report(spark, root), "revenue_usd", lo, hi)
+    return stats.quantile_bounds(_frontlist(spark, root), "revenue_usd", lo, hi)
 
 
 def frontlist_trimmed_rows(spark: SparkSession, root: str) -> DataFrame:
-    front = frontlist_report(spark, root)
-    return stats.trim_between(front, stats.quantile_bounds(front, "revenue_usd"), "revenue_usd")
+    return stats.trimmed(_frontlist(spark, root), "revenue_usd")
 
 
 def trimmed_mean_of(trimmed: DataFrame) -> DataFrame:
@@ -321,7 +330,7 @@ def frontlist_trimmed_mean(spark: SparkSession, root: str) -> DataFrame:
 def frontlist_summary(spark: SparkSession, root: str) -> DataFrame:
     from quire.functions.money import round2
 
-    return frontlist_report(spark, root).agg(
+    return _frontlist(spark, root).agg(
         F.count(F.lit(1)).alias("frontlist_rows"),
         F.count_distinct("isbn_13").alias("distinct_isbns"),
         round2(F.coalesce(F.sum("monthly_avg"), F.lit(0.0))).alias("monthly_avg_total"),
@@ -371,7 +380,8 @@ def royalty_statements(spark: SparkSession, root: str, year: int = 2024,
 def revenue_dashboard(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF,
                       goal: float = 10000.0) -> DataFrame:
     i = _inputs(spark, root, as_of=as_of, goal=goal)
-    front = titles.frontlist_report(titles.title_year_report(i.sold_print))
+    shared_dir(spark)
+    front = titles.frontlist(titles.title_year_report(i.sold_titles)).checkpoint(eager=True)
     tmean = trimmed_mean_of(stats.trim_between(front, stats.quantile_bounds(front, "revenue_usd"),
                                                "revenue_usd"))
     return dashboard.revenue_dashboard(i.sold_print, i.ebook_sales, i.direct_sales, front, tmean,
