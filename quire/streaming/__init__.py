@@ -8,7 +8,8 @@ written exactly once.
 """
 
 from quire.streaming.jobs import (
-    channel_year_revenue_stream,
+    channel_totals_stream,
+    channel_year_revenue,
     ebook_ingest_stream,
     ebook_month_revenue_stream,
     print_ingest_stream,
@@ -16,7 +17,8 @@ from quire.streaming.jobs import (
 )
 
 __all__ = [
-    "channel_year_revenue_stream",
+    "channel_totals_stream",
+    "channel_year_revenue",
     "ebook_ingest_stream",
     "ebook_month_revenue_stream",
     "print_ingest_stream",
