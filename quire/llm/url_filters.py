@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.operators.joins import spread_lookup
+
 
 def validity(entries: DataFrame) -> DataFrame:
     """(``pattern``, ``category``, ``valid_from``, ``valid_to``) from (``pattern``, ``category``, ``listed_on``, ``action``).
@@ -53,7 +55,8 @@ def judged_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     captures = captures.select("page_id", "url", "fetched_on")
     wanted = captures.where("fetched_on is not null").distinct().withColumn("pattern", F.explode(lookup_keys(F.col("url"))))
     in_force = (F.col("fetched_on") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_on") < F.col("valid_to")))
-    found = wanted.join(validity(entries), "pattern").where(in_force).groupBy("page_id", "url", "fetched_on").agg(
+    # captures of a common host are dealt to several tasks
+    found = spread_lookup(wanted, validity(entries), "pattern", F.col("page_id")).where(in_force).groupBy("page_id", "url", "fetched_on").agg(
         F.array_sort(F.collect_set(F.struct("pattern", "category"))).alias("matches")
     )
     same = [F.col(f"c.{name}").eqNullSafe(F.col(f"f.{name}")) for name in ("page_id", "url", "fetched_on")]
