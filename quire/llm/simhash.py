@@ -13,6 +13,7 @@ their thresholds, and each candidate pair is verified on all bits.
 from __future__ import annotations
 
 import math
+import uuid
 from itertools import combinations, repeat
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.common import materialized
 from quire.llm.components import component_roots, looked_up
+from quire.session import shared_dir
 
 BITS = 64
 SEED = 42
@@ -159,6 +161,17 @@ def links_within(prints: DataFrame, distance: int) -> DataFrame:
     return found
 
 
+def linked_prints(prints: DataFrame, member: Column, distance: int) -> DataFrame:
+    """(``fp``, ``first``, ``root``) for every distinct fingerprint.
+
+    ``first`` is the smallest ``member`` with that fingerprint. Fingerprints that
+    links of at most ``distance`` bits connect share their ``root``.
+    """
+    distinct = materialized(prints.groupBy("fp").agg(F.min(member).alias("first")))
+    roots = component_roots(links_within(distinct, distance))
+    return materialized(distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """(``doc_id``, ``fp``, ``component_id``) for every document.
 
@@ -169,16 +182,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     are read.
     """
     prints = materialized(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")))
-    distinct = materialized(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    roots = component_roots(links_within(distinct, distance))
     # the component's smallest document may have another fingerprint than its root
-    grouped = materialized(distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))
+    grouped = linked_prints(prints, F.col("doc_id"), distance)
     least = materialized(grouped.groupBy("root").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1"))
     groups = looked_up(grouped, least, "root", "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id"))
     return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` that are the smallest ``doc_id`` of their group, columns unchanged."""
-    groups = near_duplicates(docs, shingle, distance)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One row of ``docs`` for each group of near duplicates, columns unchanged.
+
+    It is the row with the smallest ``doc_id``, and of several rows with that id
+    the first. Rows are told apart by a number of their own, which a copy of
+    ``docs`` in the shared folder fixes.
+    """
+    path = f"{shared_dir(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
+    docs.select(
+        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"), fingerprint(F.col("text"), shingle).alias("fp")
+    ).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    grouped = linked_prints(rows, F.struct("row.doc_id", "number"), distance)
+    kept = grouped.groupBy("root").agg(F.min("first").alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -77,6 +77,16 @@ def test_fingerprint_groups_match_brute_force(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_keep_one_text(docs):
+    """Rows that come twice, made up for the test, lose neither their text nor more than one copy."""
+    once = docs.where("doc_id between 5 and 12")
+    kept = simhash.first_of_each_group(once.unionByName(once))
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect()) == sorted(once.collect())
+    texts_left = substrings.without_repeats(kept, 200).select("doc_id", "text")
+    assert sorted(texts_left.collect()) == sorted(once.select("doc_id", "text").collect())
+
+
 def test_thresholds_find_every_link():
     rng = random.Random(1)
     both = simhash.np.full((64, 64), 250.0)
