@@ -193,14 +193,15 @@ def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) ->
     """One row of ``docs`` for each group of near duplicates, columns unchanged.
 
     It is the row with the smallest ``doc_id``, and of several rows with that id
-    the first. Rows are told apart by a number of their own, which a copy of
-    ``docs`` in the shared folder fixes.
+    the first. A row without an id stays if no row of its group has one and it is
+    the first of them. Rows are told apart by a number of their own, which a copy
+    of ``docs`` in the shared folder fixes.
     """
     path = f"{shared_dir(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
     docs.select(
         F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"), fingerprint(F.col("text"), shingle).alias("fp")
     ).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    grouped = linked_prints(rows, F.struct("row.doc_id", "number"), distance)
+    grouped = linked_prints(rows, F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "number"), distance)
     kept = grouped.groupBy("root").agg(F.min("first").alias("first")).select("first.number")
     return rows.join(kept, "number", "left_semi").select("row.*")

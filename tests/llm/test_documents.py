@@ -87,6 +87,13 @@ def test_repeated_rows_keep_one_text(docs):
     assert sorted(texts_left.collect()) == sorted(once.select("doc_id", "text").collect())
 
 
+def test_rows_without_id_stay_unless_a_named_copy_does(spark):
+    rows = [(None, "only here and nowhere else"), (None, "a text that comes twice"), (4, "a text that comes twice"),
+            (None, "two copies but no id at all"), (None, "two copies but no id at all")]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[3]} and kept.count() == 3
+
+
 def test_thresholds_find_every_link():
     rng = random.Random(1)
     both = simhash.np.full((64, 64), 250.0)
