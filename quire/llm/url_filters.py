@@ -29,15 +29,21 @@ def validity(entries: DataFrame) -> DataFrame:
     return spans.select("pattern", "category", F.col("listed_on").alias("valid_from"), "valid_to")
 
 
+#: Scheme, user, host, port and path of a URL as browsers read it, whatever characters it holds.
+ADDRESS = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?[/\\]{2}(?:[^/\\?#]*@)?(\[[^\]/\\?#]*\]|[^:/\\?#]*)[^/\\?#]*([^?#]*)"
+
+
 def lookup_keys(url: Column) -> Column:
     """The patterns that would list ``url``: its host and the hosts above it, then the host with each path above its own.
 
-    Null without a readable host.
+    Null without a host. Characters that a strict parser refuses, such as spaces,
+    ``|``, ``{``, a bare ``%``, or ``_`` in a host, are taken as they are.
     """
-    host = F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit("."))
+    url = F.trim(url, F.lit(" \t\r\n"))
+    host = F.rtrim(F.lower(F.regexp_extract(url, ADDRESS, 1)), F.lit("."))
     names = F.split(host, r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
-    steps = F.filter(F.split(F.lower(F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit(""))), "/"), lambda s: s != "")
+    steps = F.filter(F.split(F.lower(F.regexp_extract(url, ADDRESS, 2)), r"[/\\]"), lambda s: s != "")
     paths = F.transform(
         F.when(F.size(steps) > 0, F.sequence(F.lit(1), F.size(steps))).otherwise(F.array().cast("array<int>")),
         lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, F.lit(1), i), "/")),

@@ -132,6 +132,14 @@ def test_captures_meet_the_entries_of_their_day(spark):
     urls = [("http://www.bad.example.com/p", day(4), False), ("http://www.bad.example.com/p", day(5), True), ("https://bad.example.com:80", day(9), True),
             ("https://bad.example.com", day(10), False), ("http://ok.example.com/ads/1?x=1", day(2), True), ("http://ok.example.com/adsense", day(2), False),
             ("http://example.org/", day(4), False), ("not a url", day(4), False), (None, day(4), False), ("https://bad.example.com", None, False)]
+    # made up for the test: characters that strict parsers refuse, user names, and a listed name outside the host
+    urls += [(u, day(6), True) for u in (
+        "http://www.bad.example.com/a|b", "http://www.bad.example.com/a b", "http://bad.example.com/100%", "http://bad.example.com/?q={x}",
+        "http://my_shop.bad.example.com/x", "http://b\u00fccher.bad.example.com/", "HTTP://me:pw@x@Bad.example.com.:80/x", "//bad.example.com?x",
+        "http://ok.example.com/ads/a|b", " http://ok.example.com/ads\n", "http://ok.example.com\\ads")]
+    urls += [(u, day(6), False) for u in (
+        "http://bad.example.com@fine.example.com/a|b", "http://fine.example.com/a|b?u=http://bad.example.com/", "http://fine.example.com#@bad.example.com",
+        "http://[::1]:80/a|b", "http:///bad.example.com", "mailto:me@bad.example.com")]
     captures = spark.createDataFrame([(i, u, d, "clash") for i, (u, d, _) in enumerate(urls)] * 2, "page_id long, url string, fetched_on date, pattern string")
     rows = url_filters.judged_captures(captures, entries).orderBy("page_id").collect()
     assert [r["blocked"] for r in rows] == [b for *_, b in urls for _ in range(2)]
