@@ -153,7 +153,9 @@ def fit_cutoffs(holdout: DataFrame, max_false_rejection: float = 0.05, delta: fl
 
     ``holdout`` holds ``stratum``, ``good`` (whether to keep the document) and
     the statistics. Strata too small to prove anything are pooled and share
-    their cutoffs. Only counts per stratum reach the driver.
+    their cutoffs. The row with a null stratum has those of the whole holdout. They
+    also serve small strata that prove nothing together, and are for strata that
+    the holdout lacks. Only counts per stratum reach the driver.
     """
     exceeded = F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), sum((F.expr(value) > cutoff).cast("int") for cutoff in grid).alias("n"))
@@ -170,18 +172,24 @@ def fit_cutoffs(holdout: DataFrame, max_false_rejection: float = 0.05, delta: fl
         for i in range(len(rejected) - r["n"], len(rejected)):
             rejected[i] += r["count"]
     rows = list(rows.values())
-    risk, error = max_false_rejection / len(RULES), delta / max(1, len(rows) * len(RULES))
+    # one more set of tests than strata, for the whole holdout
+    risk, error = max_false_rejection / len(RULES), delta / ((len(rows) + 1) * len(RULES))
     # where even a cutoff that rejects no good document would prove nothing, strata are judged together
     small = [r for r in rows if binomial_tail(0, r["n_good"], risk) > error]
-    groups = [[r] for r in rows if r not in small] + ([small] if small else [])
+    alone = binomial_tail(0, sum(r["n_good"] for r in small), risk) <= error
+    groups = [([r["stratum"]], [r]) for r in rows if r not in small]
+    if small and alone:
+        groups.append(([r["stratum"] for r in small], small))
+    if rows:
+        groups.append(([None, *([] if alone else [r["stratum"] for r in small])], rows))
     fitted = []
-    for group in groups:
+    for strata, group in groups:
         n_good, n_bad = sum(r["n_good"] for r in group), sum(r["n_bad"] for r in group)
         cutoffs = []
         for rule, (_, grid) in RULES.items():
             good, bad = ([sum(k) for k in zip(*(r[f"{side}_{rule}"] for r in group))] for side in ("good", "bad"))
             cutoffs.append(chosen_cutoff(grid, good, bad, n_good, n_bad, risk, error))
-        fitted += [(r["stratum"], *cutoffs) for r in group]
+        fitted += [(stratum, *cutoffs) for stratum in strata]
     return holdout.sparkSession.createDataFrame(fitted, "stratum string, " + ", ".join(f"{rule} double" for rule in RULES))
 
 
@@ -189,11 +197,16 @@ def with_verdict(stats: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """``stats`` with ``base_failed``, ``failed_rules`` and ``kept``.
 
     ``base_failed``: under 50 words, or over half of the words in repeated
-    windows. Strata without cutoffs keep whatever passes that.
+    windows. Strata without a row in ``cutoffs`` take the one with a null
+    stratum; if that is missing too, they keep whatever passes the base rule.
     """
+    pooled = cutoffs.where("stratum is null").first()
     limits = small_side(cutoffs.select(F.col("stratum"), F.struct(*RULES).alias("_limits")))
+    found = F.col("_limits")
+    if pooled:
+        found = F.coalesce(found, F.struct(*[F.lit(pooled[rule]).cast("double").alias(rule) for rule in RULES]))
     failed = F.array_compact(F.array(*[
-        F.when(F.expr(value) > F.col(f"_limits.{rule}"), F.lit(rule)) for rule, (value, _) in RULES.items()
+        F.when(F.expr(value) > found[rule], F.lit(rule)) for rule, (value, _) in RULES.items()
     ]))
     return (
         stats.join(limits, "stratum", "left")

@@ -132,6 +132,20 @@ def test_quality_rules_drop_junk_and_keep_good_texts(spark):
     assert quality.quality_verdicts(docs, labels.limit(0)).where("kept != (not base_failed)").count() == 0
 
 
+@pytest.mark.parametrize("labelled", [0, 1])
+def test_languages_with_few_labels_or_none_have_rules_too(spark, labelled):
+    """Symbols after each word stand for junk, made up for the test."""
+    rng = random.Random(6)
+    good = [" ".join(rng.choices(["one", "two", "six", "ten", "old", "new", "red"], k=80)) for _ in range(1540)]
+    rows = [(i, " ".join(w + "#$%" for w in t.split()) if i % 5 == 0 else t, "en" if i < 1500 else "fr") for i, t in enumerate(good)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    stats = quality.statistics_table(docs, ())
+    holdout = stats.where(f"doc_id < {1500 + labelled}").withColumn("good", F.col("doc_id") % 5 > 0)
+    verdicts = quality.with_verdict(stats, quality.fit_cutoffs(holdout)).where("stratum = 'fr' and not base_failed").collect()
+    assert {r["kept"] for r in verdicts} == {True, False}
+    assert all(r["kept"] == (r["doc_id"] % 5 > 0) for r in verdicts)
+
+
 def test_tiles_are_greedy_and_cover_moved_parts(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     moved = "x. Seven eight nine, ten eleven twelve! One two three four five six y"
