@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import contamination, language, packing, quality, sharding, simhash, substrings
+from quire.llm import contamination, language, main_text, packing, quality, search, sharding, simhash, substrings
 from quire.llm import token_counts as tokens
 from quire.llm.common import materialized, read_table
 from quire.session import shared_dir
@@ -75,3 +75,13 @@ def packed_sequences(spark: SparkSession, root: str, rank_file: str | None = Non
 def token_counts(spark: SparkSession, root: str, piece_file: str | None = None) -> DataFrame:
     """Words and unigram tokens of each document."""
     return tokens.token_counts(read_table(spark, root, "documents"), piece_file or tokenizer_file("piece_bpe_32k.model"))
+
+
+def search_results(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each benchmark item by term statistics."""
+    return search.ranked_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page, without what surrounds it."""
+    return main_text.extracted(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
