@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.money import money, round2
+from quire.functions.money import money, money_sum, round2
 from quire.operators.joins import spread_lookup
 
 #: Default spot rate (US dollars per pound) for GBP print sales.
@@ -56,14 +56,34 @@ def catalog_side(catalog: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_isbn(print_sales_usd: DataFrame, *keys: str) -> DataFrame:
+    """Lines, units and revenue per ISBN, year and further ``keys``.
+
+    Joined to the catalog instead of single lines, by reports that sum them
+    anyway.
+    """
+    return print_sales_usd.groupBy("isbn_13", "year", *keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("net_units").alias("net_units"), money_sum("revenue_usd").alias("revenue_usd")
+    )
+
+
+def with_catalog(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every row of ``sales`` with each catalog row of its ISBN, or with nulls."""
+    return sales.join(catalog_side(catalog).filter(F.col("isbn_13").isNotNull()), "isbn_13", "left")
+
+
+def line_count(sales: DataFrame) -> Column:
+    """The number of sales lines in a group, of rows that are lines or have counted them in ``lines``."""
+    return F.sum("lines") if "lines" in sales.columns else F.count(F.lit(1))
+
+
 def enrich_sold(print_sales_usd: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sales side of :func:`enrich_print_sales`: every sales row with its catalog rows.
 
     Reports that need a sale (a year, a sales title or a file) use this half
     alone; it is the full join minus the catalog rows nobody sold.
     """
-    cat = catalog_side(catalog).filter(F.col("isbn_13").isNotNull())
-    return print_sales_usd.join(cat, "isbn_13", "left").select(*ENRICHED_PRINT_COLUMNS)
+    return with_catalog(print_sales_usd, catalog).select(*ENRICHED_PRINT_COLUMNS)
 
 
 def enrich_print_sales(

@@ -100,3 +100,17 @@ def fx_table_wide(monthly: DataFrame, currencies: tuple[str, ...] = FX_TABLE_CUR
         .agg(F.first("rate"))
         .select("rate_month", *[F.col(c).alias(c.lower()) for c in currencies])
     )
+
+
+def refreshed_rates(saved: DataFrame, quotes: DataFrame, start: _dt.date | str, end: _dt.date | str) -> DataFrame:
+    """``(period, currency, rate, source)``: the saved monthly rates, and the months from ``start`` to ``end`` that they lack.
+
+    ``saved`` is a wide rate table, whose rates are kept as they are
+    (``source`` is ``file``). Other months take the latest quote on or before
+    their first day (``quote``), or null for both if there is none.
+    """
+    kept = saved.unpivot("rate_month", [c.lower() for c in FX_TABLE_CURRENCIES], "currency", "rate").select(
+        F.col("rate_month").alias("period"), F.upper("currency").alias("currency"), "rate", F.lit("file").alias("source")
+    )
+    built = build_monthly_fx_table(saved.sparkSession, quotes, start, end).join(saved, F.col("period") == F.col("rate_month"), "left_anti")
+    return kept.unionByName(built.select("period", "currency", "rate", F.when(F.col("rate").isNotNull(), "quote").alias("source")))

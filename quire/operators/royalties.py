@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.money import MONEY, money, money_sum, round2
 from quire.functions.text import cell, statement_key
+from quire.operators.enrich import line_count
 
 DEFAULT_ROYALTY_RATE = 0.30
 DEFAULT_ROYALTY_YEAR = 2024
@@ -50,14 +51,14 @@ def author_channel_totals(enriched_print: DataFrame, ebook_sales: DataFrame, asi
 
     E-book lines are first reduced per ASIN (and year), then credited to the
     author of the ASIN's first catalog row, so a best-selling ASIN is summed
-    map-side instead of being joined line by line. Print lines already carry
-    their author from the catalog join.
+    map-side instead of being joined line by line. Print sales, single lines or
+    summed per ISBN, already carry their author from the catalog join.
     """
     keys = ["author_id", "year"] if by_year else ["author_id"]
     p = (
-        enriched_print.filter(F.col("author_id").isNotNull() & F.col("source_file").isNotNull())
+        enriched_print.filter(F.col("author_id").isNotNull())
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("print_lines"), money_sum("revenue_usd").alias("print_revenue"))
+        .agg(line_count(enriched_print).alias("print_lines"), money_sum("revenue_usd").alias("print_revenue"))
     )
     per_asin = (
         ebook_sales.filter(F.col("asin").isNotNull())

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from quire.functions.money import MONEY, money_sum, round2
 from quire.functions.text import short_label
+from quire.operators.enrich import line_count, sales_by_isbn, with_catalog
 
 #: Grouping keys of the title-year table, in report order.
 TITLE_YEAR_KEYS = (
@@ -221,7 +222,7 @@ def product_line_year_revenue(enriched: DataFrame) -> DataFrame:
         enriched.filter(F.col("product_line").isNotNull() & F.col("year").isNotNull())
         .groupBy("product_line", "year")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
+            line_count(enriched).alias("lines"),
             F.sum("net_units").cast("long").alias("net_units"),
             money_sum("revenue_usd").alias("revenue_usd"),
         )
@@ -247,3 +248,46 @@ def unsold_catalog_titles(print_sales_usd: DataFrame, catalog: DataFrame) -> Dat
         F.col("row_no").alias("catalog_row_no"),
         "isbn_13", "product_id", "catalog_title", "product_line", "months_in_print",
     )
+
+
+def print_revenue_subtotals(sold: DataFrame) -> DataFrame:
+    """Print sales by product line, market and year, with the subtotals of every choice of these.
+
+    ``sold`` has sales per ISBN, year and market with their catalog rows. Where
+    a column is totalled it is null and its mark is true; a null with a false
+    mark stands for sales without a product line, market or year.
+    """
+    levels = {"product_line": "all_product_lines", "market": "all_markets", "year": "all_years"}
+    return sold.cube(*levels).agg(
+        *[(F.grouping(c) == 1).alias(mark) for c, mark in levels.items()],
+        F.sum("lines").alias("lines"), F.sum("net_units").alias("net_units"),
+        F.coalesce(money_sum("revenue_usd"), F.lit(0).cast(MONEY)).alias("revenue_usd"),
+    )
+
+
+#: What the title-year report needs to know of a sale, in the order in which gaps are named.
+REPORTED_COLUMNS = ("title", "months_in_print", "author", "product_line", "royaltied", "public_domain_work", "author_id", "page_count", "list_price")
+
+
+def print_revenue_reconciliation(print_sales_usd: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Print sales per year by what becomes of them in the title-year report.
+
+    ``outcome`` is ``reported``, ``uncatalogued`` or the first missing
+    attribute. ``repeated_lines`` and ``repeated_revenue`` are the part that
+    counts again because the catalog lists an ISBN more than once. Sales are
+    summed before they meet the catalog.
+    """
+    own = ("title", "author", "page_count")
+    gaps = print_sales_usd.withColumns({c: F.when(F.col(c).isNotNull(), True) for c in own})
+    listed = Window.partitionBy("isbn_13")
+    again = catalog.where("isbn_13 is not null").select("row_no", (F.col("row_no") > F.min("row_no").over(listed)).alias("again"))
+    sold = with_catalog(sales_by_isbn(gaps, *own), catalog).join(again.withColumnRenamed("row_no", "catalog_row_no"), "catalog_row_no", "left")
+    outcome = F.when(F.col("catalog_row_no").isNull(), "uncatalogued")
+    for c in REPORTED_COLUMNS:
+        outcome = outcome.when(F.col(c).isNull(), c)
+    zero = F.lit(0).cast(MONEY)
+    return sold.groupBy("year", outcome.otherwise("reported").alias("outcome")).agg(
+        F.sum("lines").alias("lines"), F.sum("net_units").alias("net_units"), F.coalesce(money_sum("revenue_usd"), zero).alias("revenue_usd"),
+        F.coalesce(F.sum(F.when(F.col("again"), F.col("lines"))), F.lit(0)).alias("repeated_lines"),
+        F.coalesce(money_sum(F.when(F.col("again"), F.col("revenue_usd"))), zero).alias("repeated_revenue"),
+    )

@@ -90,6 +90,11 @@ class Inputs:
         """``sold_print`` with the lines of a title, year and page count summed, for reports that sum them anyway."""
         return enrich.enrich_sold(titles.title_sales(self.print_sales_usd), self.catalog)
 
+    @cached_property
+    def sold_isbns(self) -> DataFrame:
+        """Print sales per ISBN and year with their catalog rows, for reports that need nothing else of a sale."""
+        return enrich.with_catalog(enrich.sales_by_isbn(self.print_sales_usd), self.catalog)
+
     @cached_property
     def asin_map(self) -> DataFrame:
         return enrich.asin_author_map(self.catalog)

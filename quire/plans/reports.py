@@ -9,6 +9,7 @@ lazy DataFrame.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 
 from quire.operators import (
     approx,
+    arrivals,
     channels,
     dashboard,
     ebook,
     enrich,
     fx,
     lifetime,
+    matching,
+    product_sketches,
     royalties,
     stats,
     titles,
@@ -68,8 +72,16 @@ def ingest_fx_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def build_monthly_fx_table(spark: SparkSession, root: str, start: str = "2015-01-01",
                            end: str = "2025-03-01") -> DataFrame:
-    """Monthly rates sampled from daily quotes (latest quote on or before each first)."""
-    return fx.build_monthly_fx_table(spark, read_source(spark, root, "fx_quotes"), start, end)
+    """Monthly rates sampled from daily quotes (latest quote on or before each first).
+
+    The table is also written to the shared folder: ``monthly_rates`` with a row
+    per month and currency, ``monthly_rates_wide`` with a column per currency.
+    """
+    path = f"{shared_dir(spark)}/monthly_rates"
+    write_report(fx.build_monthly_fx_table(spark, read_source(spark, root, "fx_quotes"), start, end), path)
+    rates = spark.read.parquet(path)
+    write_report(fx.fx_table_wide(rates), f"{path}_wide")
+    return rates
 
 
 def enrich_print_sales(spark: SparkSession, root: str,
@@ -171,7 +183,7 @@ def title_lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_line_year_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return titles.product_line_year_revenue(_inputs(spark, root).sold_print)
+    return titles.product_line_year_revenue(_inputs(spark, root).sold_isbns)
 
 
 def direct_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -265,22 +277,22 @@ def sales_year_alignment(spark: SparkSession, root: str, years: Sequence[int] =
 
 
 def latest_year_print_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return titles.latest_year_print_revenue(_inputs(spark, root).sold_print)
+    return titles.latest_year_print_revenue(_inputs(spark, root).sold_titles)
 
 
 def public_domain_report(spark: SparkSession, root: str, only_flagged: bool = True) -> DataFrame:
     i = _inputs(spark, root)
-    return lifetime.public_domain_report(i.sold_print, i.catalog, only_flagged)
+    return lifetime.public_domain_report(i.sold_isbns, i.catalog, only_flagged)
 
 
 def royaltied_report(spark: SparkSession, root: str, only_flagged: bool = True) -> DataFrame:
     i = _inputs(spark, root)
-    return lifetime.royaltied_report(i.sold_print, i.catalog, only_flagged)
+    return lifetime.royaltied_report(i.sold_isbns, i.catalog, only_flagged)
 
 
 def _public_domain(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
-    return lifetime.product_lifetimes(i.sold_print, i.catalog, "public_domain_work")
+    return lifetime.product_lifetimes(i.sold_isbns, i.catalog, "public_domain_work")
 
 
 def public_domain_by_product_line(spark: SparkSession, root: str) -> DataFrame:
@@ -354,7 +366,7 @@ def approx_ebook_title_units(spark: SparkSession, root: str) -> DataFrame:
 
 def royalties_due(spark: SparkSession, root: str, year: int = 2024, rate: float = 0.30) -> DataFrame:
     i = _inputs(spark, root)
-    return royalties.royalties_due(i.authors, i.sold_print, i.ebook_sales, i.asin_map, year, rate)
+    return royalties.royalties_due(i.authors, i.sold_isbns, i.ebook_sales, i.asin_map, year, rate)
 
 
 def author_sale_lines(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
@@ -364,13 +376,13 @@ def author_sale_lines(spark: SparkSession, root: str, year: int = 2024) -> DataF
 
 def author_year_royalties(spark: SparkSession, root: str, rate: float = 0.30) -> DataFrame:
     i = _inputs(spark, root)
-    return royalties.author_year_royalties(i.authors, i.sold_print, i.ebook_sales, i.asin_map, rate)
+    return royalties.author_year_royalties(i.authors, i.sold_isbns, i.ebook_sales, i.asin_map, rate)
 
 
 def royalty_statements(spark: SparkSession, root: str, year: int = 2024,
                        require: str = "both") -> DataFrame:
     i = _inputs(spark, root)
-    due = royalties.royalties_due(i.authors, i.sold_print, i.ebook_sales, i.asin_map, year)
+    due = royalties.royalties_due(i.authors, i.sold_isbns, i.ebook_sales, i.asin_map, year)
     return royalties.royalty_statements(due, i.authors, require)
 
 
@@ -384,7 +396,7 @@ def revenue_dashboard(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_
     front = titles.frontlist(titles.title_year_report(i.sold_titles)).checkpoint(eager=True)
     tmean = trimmed_mean_of(stats.trim_between(front, stats.quantile_bounds(front, "revenue_usd"),
                                                "revenue_usd"))
-    return dashboard.revenue_dashboard(i.sold_print, i.ebook_sales, i.direct_sales, front, tmean,
+    return dashboard.revenue_dashboard(i.sold_isbns, i.ebook_sales, i.direct_sales, front, tmean,
                                        as_of, goal)
 
 
@@ -416,3 +428,50 @@ def pages_read_revenue(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
     lines = ingest.ingest_ebook_reports(i.raw("ebook_report_lines"), i.fx_rates, {1: "pages read"}, ("pages_read",))
     return ebook.pages_read_revenue(lines, i.asin_map)
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each channel's yearly revenue grew with every month's arrivals."""
+    i = _inputs(spark, root)
+    return arrivals.revenue_restatements(
+        i.print_sales_usd, arrivals.file_arrivals(i.raw("print_report_lines")),
+        i.ebook_sales, arrivals.file_arrivals(i.raw("ebook_report_lines")), i.direct_sales,
+    )
+
+
+def royalty_true_up(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF, statement_day: tuple[int, int] = (3, 31)) -> DataFrame:
+    """Royalties per author and year as first stated and as they stand after late files and copies."""
+    i = _inputs(spark, root, as_of=as_of)
+    workbooks = i.raw("ebook_report_lines")
+    return arrivals.royalty_true_up(
+        i.authors, i.print_sales_usd, arrivals.file_arrivals(i.raw("print_report_lines")), i.catalog, i.ebook_sales,
+        arrivals.file_arrivals(workbooks), validation.duplicate_ebook_files(workbooks), i.asin_map, as_of, statement_day,
+    )
+
+
+def uncatalogued_title_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog entries with the title and author of print sales whose ISBN the catalog lacks."""
+    i = _inputs(spark, root)
+    return matching.uncatalogued_title_matches(i.print_sales, i.raw("catalog"))
+
+
+def print_revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Print sales by product line, market and year with every subtotal."""
+    i = _inputs(spark, root)
+    return titles.print_revenue_subtotals(enrich.with_catalog(enrich.sales_by_isbn(i.print_sales_usd, "market"), i.catalog))
+
+
+def print_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Print sales per year by whether the title-year report counts them, and why not."""
+    i = _inputs(spark, root)
+    return titles.print_revenue_reconciliation(i.print_sales_usd, i.catalog)
+
+
+def active_products_by_span(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated products with e-book channel sales per month, per twelve months and to date.
+
+    Summaries of every month are stored in the shared folder and answer all spans.
+    """
+    path = f"{shared_dir(spark)}/product_months-{uuid.uuid4().hex}"
+    product_sketches.add_to_summaries(_inputs(spark, root).ebook_sales, path)
+    return product_sketches.active_products(spark, path)

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire import sinks
-from quire.operators import dashboard, enrich, lifetime, royalties, stats, titles
+from quire.operators import dashboard, enrich, fx, lifetime, royalties, stats, titles
 from quire.plans.inputs import DEFAULT_AS_OF, Inputs, Params
 from quire.plans.reports import trimmed_mean_of
 from quire.session import shared_dir
+from quire.sinks.files import write_one_file
 from quire.sources import ingest
+from quire.sources.report_files import read_print_report_files
+from quire.sources.sheets import read_catalog_sheet, read_rate_sheet
 
 #: Measures of the frontlist statistics in the title performance exports.
 EXPORT_DESCRIBE_MEASURES = ("months_in_print", "net_units", "revenue_usd", "monthly_avg")
@@ -135,3 +138,29 @@ def full_reporting_run(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT
 def title_performance_exports(spark: SparkSession, root: str) -> DataFrame:
     """The title performance CSV exports below the session's shared folder."""
     return run_title_exports(spark, root, f"{shared_dir(spark)}/title_exports")
+
+
+def title_performance_from_files(spark: SparkSession, reports: str, catalog: str, as_of: _dt.date = DEFAULT_AS_OF,
+                                 gbp_spot: float = enrich.DEFAULT_GBP_SPOT) -> DataFrame:
+    """Title-years from the distributor's report files below ``reports`` and a catalog CSV file.
+
+    Grouped on the eight shorter keys, so that a title without author id, page
+    count or list price is reported too.
+    """
+    sales = enrich.prepare_print_sales(ingest.ingest_print_reports(read_print_report_files(spark, reports)), gbp_spot)
+    listed = ingest.ingest_catalog(read_catalog_sheet(spark, catalog), as_of)
+    return titles.title_year_report(enrich.enrich_sold(titles.title_sales(sales), listed), titles.TITLE_YEAR_EXPORT_KEYS)
+
+
+def refresh_rate_file(spark: SparkSession, path: str, quotes: DataFrame, start: _dt.date | str = "2015-01-01",
+                      end: _dt.date | str = "2025-04-01") -> DataFrame:
+    """Add the months that the saved rate sheet at ``path`` lacks, and return all its rates with their source.
+
+    The CSV file is replaced in one step by a complete new one; a second
+    refresh leaves its rates as they are.
+    """
+    shared_dir(spark)
+    rates = fx.refreshed_rates(read_rate_sheet(spark, path), quotes, start, end).checkpoint(eager=True)
+    wide = fx.fx_table_wide(rates).orderBy("rate_month")
+    write_one_file(wide.toDF("", *fx.FX_TABLE_CURRENCIES), path)
+    return rates

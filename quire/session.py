@@ -16,18 +16,11 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured and sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(configured)
-    d = configured or sc.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    d = tempfile.mkdtemp(prefix="quire-")
-    spark.sparkContext.setCheckpointDir(d)
-    spark.conf.set("spark.checkpoint.dir", d)
-    return d
+    if sc.getCheckpointDir() is None:
+        if not configured and not (sc.master or "").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quire-"))
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def local_session(app: str = "quire", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.sinks import files
+
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write a report as a Parquet dataset, replacing an earlier one."""
@@ -43,7 +45,8 @@ def write_statements(lines: DataFrame, path: str) -> None:
     range-partitioned and sorted on the statement layout, so each task holds
     a contiguous slice of statements; reading a statement's part files in
     name order gives its lines in order. No statement is gathered into one
-    task.
+    task. Folders are named exactly ``statement_key=<key>``, without the
+    escapes that Spark puts into names with a quote or a ``#``.
     """
     order = ["statement_key", "section", "k1", "k2", "text"]
     (
@@ -54,3 +57,6 @@ def write_statements(lines: DataFrame, path: str) -> None:
         .partitionBy("statement_key")
         .text(path)
     )
+    spark = lines.sparkSession
+    for folder in files.found(spark, f"{path}/statement_key=*%*"):
+        files.move(spark, folder, f"{path}/statement_key={files.partition_value(folder)}")

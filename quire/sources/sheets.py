@@ -24,7 +24,7 @@ def _typed(field: StructField) -> Column:
     """
     kind, text = field.dataType, F.col(field.name)
     if kind.typeName() == "string":
-        return text
+        return F.nullif(text, F.lit("")).alias(field.name)
     text = F.nullif(F.trim(text), F.lit(""))
     if kind.typeName() == "date":
         value = F.coalesce(text.try_cast("date"), F.try_to_date(text, "M/d/yyyy"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import subprocess
+import sys
 from decimal import Decimal
 
 import pyarrow as pa
@@ -15,7 +17,11 @@ from pyspark.sql import functions as F
 from quire import sinks
 from quire.operators import channels, ebook, enrich, lifetime, titles
 from quire.sources import ingest
+from quire.plans.reports import build_monthly_fx_table
+from quire.plans.runs import refresh_rate_file, title_performance_from_files
+from quire.session import shared_dir
 from quire.sources.report_files import read_print_report_files
+from quire.sources.sheets import read_rate_sheet
 from quire.sources.tables import MissingColumnError, read_source
 
 HEADER = "ISBN_13\tTitle\tAuthor\tPage_Count\tReporting_Currency_Code\tYTD_net_quantity\tYTD_pub_comp"
@@ -120,7 +126,7 @@ def test_statement_lists_sales_between_heading_and_sums(spark, scratch):
     # a made-up author and sale
     from quire.operators.royalties import statement_lines
 
-    kept = spark.createDataFrame([(7, "7Doe", "Jo Doe", Decimal("10.00"), Decimal("4.00"), Decimal("14.00"), Decimal("4.20"))],
+    kept = spark.createDataFrame([(7, "7Doe", "Jo Doe", Decimal("10.00"), Decimal("4.00"), Decimal("14.00"), Decimal("4.20")), (12, "12O'Brien #1%41", None, Decimal("10.00"), Decimal("4.00"), Decimal("14.00"), Decimal("4.20"))],
                                  "author_id long, statement_key string, full_name string, print_revenue decimal(18,2), ebook_revenue decimal(18,2),"
                                  " total_revenue decimal(18,2), royalty_due decimal(18,2)")
     sales = spark.createDataFrame([(7, "print", "A very long title that is cut", "p1", "USD", 2, Decimal("10.00")), (7, "ebook", "Short", "B01", "EUR", 1, Decimal("4.00"))],
@@ -130,3 +136,60 @@ def test_statement_lists_sales_between_heading_and_sums(spark, scratch):
     order = ["Press: statement of royalties, 2024", "Jo Doe", "4.20 USD", "14.00 USD", "A very long title th |", "10.00 USD", "| Short", "Sum of e-book:"]
     at = [text.index(x) for x in order]
     assert at == sorted(at)
+    # folders have the exact key, whatever characters it holds
+    assert "Press" in "".join(open(p).read() for p in glob.glob(f"{scratch}/s/statement_key=12O'Brien #1%41/*.txt"))
+    assert len(glob.glob(f"{scratch}/s/statement_key=*")) == 2
+
+
+def test_saved_rates_are_kept_and_missing_months_added(spark, scratch):
+    with open(f"{scratch}/rates.csv", "w") as f:
+        f.write(",AUD,GBP,EUR,JPY,INR,CAD,BRL,MXN\n2019-12-01,0.1,1.25,,3,4,5,6,7\n2020-02-01,0.2,1.5,1.1,3,4,5,6,7\n")
+    quotes = spark.createDataFrame(
+        [(dt.date(2020, 1, 1), "GBP", 9.0), (dt.date(2020, 1, 2), "GBP", 8.0), (dt.date(2019, 11, 30), "EUR", 7.0), (dt.date(2020, 3, 2), "AUD", 6.0)],
+        "quote_date date, currency string, usd_per_unit double",
+    )
+    for _ in range(2):  # a second refresh changes no rate
+        rates = {(str(r.period)[:7], r.currency): r.rate for r in refresh_rate_file(spark, f"{scratch}/rates.csv", quotes, "2020-01", "2020-03").collect()}
+        assert len(rates) == 4 * 8 and rates["2019-12", "GBP"] == 1.25 and rates["2019-12", "EUR"] is None and rates["2020-02", "AUD"] == 0.2
+        assert rates["2020-01", "GBP"] == 9.0 and rates["2020-03", "GBP"] == 8.0 and rates["2020-01", "EUR"] == 7.0 and rates["2020-03", "AUD"] is None
+    saved = read_rate_sheet(spark, f"{scratch}/rates.csv").orderBy("rate_month").collect()
+    assert [(str(r.rate_month), r.gbp, r.aud) for r in saved] == [
+        ("2019-12-01", 1.25, 0.1), ("2020-01-01", 9.0, None), ("2020-02-01", 1.5, 0.2), ("2020-03-01", 8.0, None)
+    ]
+    assert os.listdir(scratch) == ["rates.csv"] or sorted(os.listdir(scratch)) == [".rates.csv.crc", "rates.csv"]
+
+
+def test_rates_built_from_quotes_are_written_in_both_forms(spark, scratch):
+    pq.write_table(pa.table({"quote_date": [dt.date(2024, 1, 1)], "currency": ["GBP"], "usd_per_unit": [1.3]}), f"{scratch}/fx_quotes.parquet")
+    assert build_monthly_fx_table(spark, scratch, "2024-01-01", "2024-02-01").count() == 16
+    written = f"{shared_dir(spark)}/monthly_rates"
+    assert spark.read.parquet(written).where("rate = 1.3").count() == 2
+    assert [(str(r.rate_month), r.gbp, r.eur) for r in spark.read.parquet(f"{written}_wide").orderBy("rate_month").collect()] == [
+        ("2024-01-01", 1.3, None), ("2024-02-01", 1.3, None)
+    ]
+
+
+def test_reports_run_in_a_new_session_without_a_shared_folder(data_dir, scratch):
+    code = (
+        "from quire.session import local_session\nfrom quire.plans import reports\nimport sys\n"
+        "spark = local_session()\nassert spark.conf.get('spark.checkpoint.dir', None) is None\n"
+        "print(reports.revenue_dashboard(spark, sys.argv[1]).count(), 'row')"
+    )
+    done = subprocess.run([sys.executable, "-c", code, f"{data_dir}/sf0.001"], capture_output=True, text=True, timeout=300,
+                          env=os.environ | {"SPARK_CONF_DIR": scratch})  # without the machine's Spark defaults
+    assert "1 row" in done.stdout, done.stderr[-2000:]
+
+
+def test_title_years_from_files_by_hand(spark, scratch):
+    os.makedirs(f"{scratch}/printdata/a")
+    sales = ['9\t"Tab\tand ""quotes"""\tA\t\tGBP\t1,000\t"1,000.00"', '9\t"Tab\tand ""quotes"""\tA\t\tUSD\t-1\t-32.80', "8\tNot listed\tA\t1\tUSD\t1\t1"]
+    with open(f"{scratch}/printdata/a/2021UK.xls", "wb") as f:
+        f.write("\r".join([HEADER, *sales, "\t\t\t\t\t\t", ""]).encode("cp1252"))
+    with open(f"{scratch}/catalog.csv", "w") as f:
+        f.write("ISBN_13,ASIN,Product_ID,Title,Product_Line,Royaltied,Public_Domain_Work,Royaltied_Author_ID,Pub_Date,US_List_Price\n"
+                '9,,P,"a, b",Line,TRUE,FALSE,,3/16/2025,\n')
+    rows = title_performance_from_files(spark, scratch, f"{scratch}/catalog.csv", dt.date(2025, 4, 15), gbp_spot=1.5).collect()
+    # 30 days in print are 0.99 months; 1,500.00 less 32.80 is 1,467.20
+    assert [(r.title, r.months_in_print, r.year, r.net_units, str(r.revenue_usd), r.monthly_avg) for r in rows] == [
+        ('Tab\tand "quotes"', 0.99, 2021, 999, "1467.20", 1482.02)
+    ]
