@@ -3,7 +3,7 @@
 A log holds one event per row: ``delta`` adds text to a message, ``edit`` and
 ``regenerate`` replace what the message had so far. Events are gathered per
 message in their sequence; the text is that of the last replacement and the
-deltas after it. Messages are rendered in order between control strings, with
+deltas after it. An event that is delivered again changes nothing. Messages are rendered in order between control strings, with
 the assistant's texts under the loss mask. Everything runs as DataFrame
 expressions.
 """
@@ -38,16 +38,18 @@ def unescaped(text: Column) -> Column:
 def folded(events: DataFrame) -> DataFrame:
     """(``conv_id``, ``message``, ``role``, ``text``) from (``conv_id``, ``message``, ``role``, ``seq``, ``kind``, ``text``).
 
-    Null texts are empty, unknown kinds count as deltas, repeated events count
-    each. The role is that of the first event.
+    Null texts are empty and unknown kinds count as deltas. Equal events of a
+    message count once. Events without ``seq`` come first, in the order of
+    their kind and text; of events with the same ``seq``, replacements come
+    last. The role is that of the first event.
     """
     event = F.struct("seq", F.coalesce(F.col("kind").isin("edit", "regenerate"), F.lit(False)).alias("anew"), F.coalesce("text", F.lit("")).alias("text"), "role")
-    messages = events.groupBy("conv_id", "message").agg(F.array_sort(F.collect_list(event)).alias("log"))
-    begin = F.coalesce(F.array_max(F.transform(F.filter("log", lambda e: e["anew"]), lambda e: e["seq"])), F.col("log")[0]["seq"])
-    messages = messages.withColumn("begin", begin)
-    return messages.select(
+    messages = events.groupBy("conv_id", "message").agg(F.array_sort(F.collect_set(event)).alias("log"))
+    # how many events there are from the last replacement on; 0 without one
+    last = F.array_position(F.reverse(F.col("log.anew")), True).cast("int")
+    return messages.withColumn("last", F.when(last > 0, last).otherwise(F.size("log"))).select(
         "conv_id", "message", F.col("log")[0]["role"].alias("role"),
-        F.array_join(F.transform(F.filter("log", lambda e: e["seq"] >= F.col("begin")), lambda e: e["text"]), "").alias("text"),
+        F.array_join(F.slice("log.text", -F.col("last"), F.col("last")), "").alias("text"),
     )
 
 

@@ -18,11 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.common import BROADCAST_ROWS
 from quire.llm.tokens import read_pieces, shared_prefixes, zipf_scores
 
 UNKNOWN = "und"
+#: Letters, and numbers that aren't digits, such as a half or a Roman eight.
 LETTERS = re.compile(r"[^\W\d_]+")
+#: Languages that one model can hold.
+MOST_LANGUAGES = 10_000
 #: Longer words are scored in parts of so many letters, which keeps their probability above zero.
 PART = 24
 #: Probability of a letter that isn't a piece of the vocabulary.
@@ -34,7 +36,10 @@ Model = tuple[list[str], dict[str, tuple[float, ...]]]
 
 def words_of(text: str | None) -> list[str]:
     """The runs of letters in lower case, with the mark of a word's beginning."""
-    return ["\N{LOWER ONE EIGHTH BLOCK}" + w[i : i + PART] for w in LETTERS.findall((text or "").lower()) for i in range(0, len(w), PART)]
+    found = LETTERS.findall((text or "").lower())
+    if not all(map(str.isalpha, found)):
+        found = "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+    return ["\N{LOWER ONE EIGHTH BLOCK}" + w[i : i + PART] for w in found for i in range(0, len(w), PART)]
 
 
 def best_pieces(word: str, scores: dict[str, float], longest: int) -> list[str]:
@@ -57,12 +62,14 @@ def train(docs: DataFrame, piece_file: str, docs_per_language: int = 2_000, smoo
     a hash of their text. Their words are cut into the most probable pieces of
     the vocabulary; counts are smoothed with the language-neutral frequencies,
     weighing ``smoothing`` pieces. The driver receives one row per language
-    and piece.
+    and piece. More than ``MOST_LANGUAGES`` languages are an error.
     """
     pieces = read_pieces(piece_file)
     neutral = zipf_scores(pieces)
     docs = docs.where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().limit(BROADCAST_ROWS).collect()}
+    sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()}
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"lang has more than {MOST_LANGUAGES} distinct values, too many for one model")
     if not sizes:
         return [], {}
     share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, docs_per_language / n))]), F.col("lang"))

@@ -19,6 +19,7 @@ from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Lines summed at once, and the characters from which such a sum counts as a surge.
 WINDOW = 3
@@ -221,5 +222,6 @@ def extracted(pages: DataFrame) -> DataFrame:
         for frame in frames:
             yield frame[["page_id", "url"]].assign(text=[main_text(html) for html in frame["html"]])
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "url", "html").mapInPandas(extract, f"page_id {kind}, url string, text string")
+    # as text, since pandas turns whole numbers into floats where some are null
+    read = pages.select(F.col("page_id").cast("string").alias("page_id"), "url", "html")
+    return read.mapInPandas(extract, "page_id string, url string, text string").withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))

@@ -56,7 +56,8 @@ def shuffled_shards(spark: SparkSession, root: str, n_shards: int = 8, seed: int
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents that hold at least 0.8 of a benchmark item's words, with the item."""
-    return contamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), coverage=0.8)
+    found = contamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), coverage=0.8)
+    return found.drop("text_key")
 
 
 def document_languages(spark: SparkSession, root: str, piece_file: str | None = None) -> DataFrame:

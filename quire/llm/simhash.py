@@ -178,8 +178,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     Documents are linked if their fingerprints differ in at most ``distance``
     bits; ``component_id`` is the smallest ``doc_id`` that links reach. Equal
     fingerprints are searched once. Texts without words (null, empty) have
-    fingerprint 0 and are linked like any other. Only ``doc_id`` and ``text``
-    are read.
+    fingerprint 0 and are linked like any other. Documents without an id are
+    linked too, but a ``component_id`` is null only if no document of the group
+    has an id. Only ``doc_id`` and ``text`` are read.
     """
     prints = materialized(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")))
     # the component's smallest document may have another fingerprint than its root

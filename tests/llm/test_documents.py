@@ -156,6 +156,73 @@ def test_tiles_are_greedy_and_cover_moved_parts(spark):
     assert [r["doc_id"] for r in contamination.without_contaminated(docs, items).orderBy("doc_id").collect()] == [3, 4, 5]
 
 
+def test_contamination_goes_by_text_not_by_id(spark):
+    item, other = "one two three four five six seven eight nine ten", "four words make this"
+    rows = [(None, f"x {item} y"), (1, f"{item} z"), (1, "a clean text with the id of a bad one"), (2, "Four words: make this!"),
+            (3, "make this four words"), (None, "clean"), (None, None), (2**60 + 1, f"a {item}")]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, seed string")
+    items = spark.createDataFrame([(1, item), (2, other), (3, ""), (None, "ten more words that no document holds at all here")], "item_id long, text string")
+    kept = contamination.without_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=repr) == sorted([rows[2], *rows[4:7]], key=repr)
+    assert 2**60 + 1 in {r["doc_id"] for r in contamination.contaminated(docs, items).collect()}
+    assert contamination.without_contaminated(docs, items.limit(0)).count() == len(rows)
+    assert contamination.without_contaminated(docs.limit(0), items).count() == 0
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_coverage_matches_brute_force_tiling(spark):
+    """The longest common run of unmarked words is marked again and again, on words made up for the test."""
+
+    def covered(doc: list[str], item: list[str]) -> int:
+        doc, item, total = list(doc), list(item), 0
+        while True:
+            runs = []
+            for d in range(len(doc)):
+                for i in range(len(item)):
+                    n = 0
+                    while d + n < len(doc) and i + n < len(item) and doc[d + n] == item[i + n] and doc[d + n]:
+                        n += 1
+                    runs.append((-n, d, i))
+            n, d, i = min(runs, default=(0, 0, 0))
+            if -n < contamination.SEED_WORDS:
+                return total
+            total -= n
+            doc[d : d - n], item[i : i - n] = [""] * -n, [""] * -n
+
+    rng = random.Random(8)
+    items = [rng.choices("abcdefgh", k=30) for _ in range(4)]
+    docs = []
+    for k in range(24):
+        parts = [items[k % 4][i : i + rng.randint(4, 16)] for i in rng.sample(range(25), 3)]
+        docs.append(sum(parts, rng.choices("abxyz", k=5)))
+    got = {(r["doc_id"], r["item_id"]): r["n_tiled"] for r in contamination.item_coverage(
+        spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"),
+    ).collect()}
+    want = {(d, i): n for d, doc in enumerate(docs) for i, item in enumerate(items) if (n := covered(doc, item))}
+    assert got == want
+
+
+def test_rows_without_ids_are_sharded_by_text(spark, scratch):
+    rows = [(None, f"text {i}") for i in range(40)] + [(None, None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sharding.write_shards(docs, f"{scratch}/s", 4)
+    assert sorted((r["text"] or "" for r in got.collect())) == sorted(t or "" for _, t in rows)
+    assert sorted((r["shard"], r["slot"]) for r in got.collect()) == sorted((i % 4, i // 4) for i in range(len(rows)))
+    assert sharding.write_shards(docs.limit(0), f"{scratch}/none", 4).count() == 0
+
+
+def test_bucket_starts_are_running_counts(spark):
+    sizes = [(b, b % 7) for b in range(0, 20_000, 3)]
+    starts = {r["_bucket"]: r["_start"] for r in sharding.bucket_starts(spark.createDataFrame(sizes, "_bucket long, count long")).collect()}
+    total = 0
+    for b, n in sizes:
+        assert starts[b] == total
+        total += n
+
+
 def test_shards_hold_every_record_once(docs, scratch):
     got = sharding.write_shards(docs, f"{scratch}/shards", 4, seed=1)
     rows = got.collect()

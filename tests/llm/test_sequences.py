@@ -121,6 +121,27 @@ def test_chat_log_is_folded_and_read_back(spark):
     assert chat.formatted_digests(events.limit(0)).count() == 0
 
 
+def test_repeated_and_unnumbered_events(spark):
+    # made-up chat events: deliveries that repeat, and events that lost their number
+    log = [(1, 1, "user", 2, "edit", "Hello")] * 2 + [(1, 1, "user", 1, "delta", "Helo"), (1, 1, "user", 3, "delta", "!"), (1, 1, "user", 3, "delta", "!")]
+    log += [(1, 2, "user", 5, "regenerate", "a"), (1, 2, "user", 6, "regenerate", "b"), (1, 2, "user", 6, "regenerate", "b"), (1, 2, "user", 4, "delta", "c")]
+    log += [(1, 3, "user", None, "delta", "lost "), (1, 3, "user", 1, "delta", "found"), (1, 4, "user", None, "edit", "only"), (1, 5, "user", None, None, None)]
+    events = spark.createDataFrame(log, "conv_id long, message long, role string, seq long, kind string, text string").repartition(5)
+    assert [r["text"] for r in chat.folded(events).orderBy("message").collect()] == ["Hello!", "b", "lost found", "only", ""]
+
+
+def test_letters_decide_whether_a_text_has_a_language(spark):
+    model = (["x"], {"a": (0.5,)})
+    rows = language.predicted(documents(spark, ["½ ² Ⅷ ٣", "Ⅷa", "1a", None]), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in rows] == ["und", "x", "x", "und"]
+
+
+def test_too_many_languages_fail_instead_of_being_dropped(spark, files):
+    docs = spark.range(language.MOST_LANGUAGES + 1).select(F.col("id").cast("string").alias("lang"), F.lit("word").alias("text"))
+    with pytest.raises(ValueError, match="distinct values"):
+        language.train(docs, f"{files}/piece_bpe_32k.model")
+
+
 def test_captures_meet_the_entries_of_their_day(spark):
     def day(n):
         return dt.date(2024, 1, n)
