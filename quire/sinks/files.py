@@ -44,14 +44,18 @@ def partition_value(folder: str) -> str:
     return unquote(folder.rsplit("/", 1)[-1].partition("=")[2])
 
 
+def drop_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a working folder, which the caller must have made itself in this run."""
+    _file_system(spark, path).delete(_path(spark, path), True)
+
+
 def write_one_file(df: DataFrame, path: str, **options: object) -> None:
     """Write a small table as one CSV file with a header, replacing the file at ``path``.
 
     ``df`` may read that file: the new one is complete before it takes the
     name. All rows go through one task.
     """
-    spark = df.sparkSession
-    work = f"{path}.{uuid.uuid4().hex}"
+    spark, work = df.sparkSession, f"{path}.{uuid.uuid4().hex}"
     df.coalesce(1).write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **options).csv(work)
     move(spark, found(spark, f"{work}/part-*")[0], path)
-    _file_system(spark, work).delete(_path(spark, work), True)
+    drop_own_folder(spark, work)
