@@ -10,6 +10,7 @@ from quire.llm import contamination, packing, quality, simhash, substrings
 from quire.llm.common import materialized, read_table
 from quire.llm.queries import tokenizer_file
 from quire.session import shared_dir
+from quire.sinks.files import drop_own_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The result of the last stage over ``documents`` of ``sf_dir``.
 
-    Each stage is written to the shared folder and read again by the next.
+    Each stage is written to the shared folder and read again by the next, after
+    which its rows are removed. The last stage's stay.
     """
     folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
@@ -58,4 +60,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = f"{folder}/{k}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if k:
+            drop_own_folder(spark, f"{folder}/{k - 1}")
     return docs

@@ -15,7 +15,8 @@ alone. Windows with the same pivot form a run. A first round sorts runs by the
 half-length bucket of their pivot. A run alone in its bucket cannot repeat.
 If all runs of a bucket cover the same bytes, all of them repeat. Otherwise one
 run of each content, the ones that differ, have their windows named and sorted
-singly in a second round.
+singly in a second round. There each window has a second name, a sum over its
+bytes, so that a chance match of one name cuts no text.
 
 Texts travel as compressed blocks of whole documents. What tasks exchange are
 sorted name arrays, each name once per block, so that a passage in a third of
@@ -67,6 +68,27 @@ def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
+#: A number for each byte, and the odd factor of its place, for the second names.
+BYTE_NUMBERS = spread(np.arange(1, 257, dtype=np.uint64))
+PLACE = np.uint64(0xD1342543DE82EF95)
+BACK = np.uint64(pow(int(PLACE), -1, 1 << 64))
+
+
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def second_names(data: bytes, at: np.ndarray, length: int) -> np.ndarray:
+    """Names of the windows that begin ``at``, which share nothing with those of ``Buckets``."""
+    if not len(at):
+        return np.zeros(0, dtype=np.uint64)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_NUMBERS[np.frombuffer(data, dtype=np.uint8)] * powers(PLACE, len(data)), out=total[1:])
+    return (total[at + length] - total[at]) * powers(BACK, len(data))[at]
+
+
 class Buckets:
     """Bucket names of all windows of ``length`` bytes in texts that lie one after the other in ``data``."""
 
@@ -117,14 +139,9 @@ def numbers_in(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
 
 
-def sorting(bucket: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """The order by bucket, then content; members of equal names keep theirs only if the two differ."""
-    return np.argsort(bucket) if content is bucket else np.lexsort((content, bucket))
-
-
 def distinct_names(bucket: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs in order, whether each comes more than once, and the place of every input pair among them."""
-    order = sorting(bucket, content)
+    order = np.lexsort((content, bucket))
     b, c = bucket[order], content[order]
     new = np.ones(len(b), dtype=bool)
     new[1:] = (b[1:] != b[:-1]) | (c[1:] != c[:-1])
@@ -139,7 +156,7 @@ def name_rows(block: int, bits: int, bucket: np.ndarray, content: np.ndarray) ->
     parts = (b >> np.uint64(64 - bits)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
     return [
-        (int(parts[i]), block, b[i:j].tobytes(), c[i:j].tobytes() if content is not bucket else b"", several[i:j].tobytes())
+        (int(parts[i]), block, b[i:j].tobytes(), c[i:j].tobytes(), several[i:j].tobytes())
         for i, j in zip(cuts[:-1], cuts[1:])
     ]
 
@@ -153,9 +170,8 @@ def judge(group: pd.DataFrame) -> pd.DataFrame:
     sizes = group["several"].map(len).to_numpy()
     bucket = np.frombuffer(b"".join(group["bucket"]), dtype=np.uint64)
     content = np.frombuffer(b"".join(group["content"]), dtype=np.uint64)
-    content = content if len(content) else bucket
     weight = 1 + np.frombuffer(b"".join(group["several"]), dtype=np.uint8).astype(np.int64)
-    order = sorting(bucket, content)
+    order = np.lexsort((content, bucket))
     b, c, weight = bucket[order], content[order], weight[order]
     new_bucket = np.append(True, b[1:] != b[:-1])
     new_content = new_bucket | np.append(True, c[1:] != c[:-1])
@@ -252,9 +268,9 @@ def repeats_removed(docs: DataFrame, length: int = 200, text: str = "text", deco
     def window_names(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for block, rows, codes in zip(frame["block"], frame["rows"], frame["runs"]):
-                b = read(rows)[3]
-                names = b.window[shown_windows(b, run_codes(b, codes))]
-                yield pd.DataFrame(name_rows(block, bits, names, names), columns=["part", "block", "bucket", "content", "several"])
+                _, data, _, b = read(rows)
+                at = shown_windows(b, run_codes(b, codes))
+                yield pd.DataFrame(name_rows(block, bits, b.window[at], second_names(data, at, length)), columns=["part", "block", "bucket", "content", "several"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,8 +280,8 @@ def repeats_removed(docs: DataFrame, length: int = 200, text: str = "text", deco
                 runs = run_codes(b, row["runs"])
                 whole = (runs == REPEATED) | (runs == REPEATED_SHOWN)
                 single = shown_windows(b, runs)
-                names = b.window[single]
-                repeated = single[codes_of(row["windows"])[distinct_names(names, names)[3]] == REPEATED]
+                codes = codes_of(row["windows"])[distinct_names(b.window[single], second_names(data, single, length))[3]]
+                repeated = single[(codes == REPEATED) | (codes == REPEATED_SHOWN)]
                 change = np.zeros(len(data) + 1, dtype=np.int64)
                 np.add.at(change, b.first[whole], 1)
                 np.add.at(change, b.last[whole] + length, -1)

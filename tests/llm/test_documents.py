@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -53,6 +55,17 @@ def test_repeated_substrings_match_brute_force(docs, length):
     assert [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for _, r in sorted(got.items())] == expected
 
 
+def test_equal_first_names_of_different_windows_cut_nothing():
+    """Windows 0 and 2 are equal; window 1 only has their first name, by a chance made up for the test."""
+    data = b"abcdefgh" + b"12345678" + b"abcdefgh"
+    second = substrings.second_names(data, np.array([0, 8, 16]), 8)
+    assert second[0] == second[2] != second[1]
+    rows = substrings.name_rows(0, 1, np.zeros(3, dtype=np.uint64), second)
+    codes = np.frombuffer(substrings.judge(pd.DataFrame(rows, columns=["part", "block", "bucket", "content", "several"]))["codes"][0], dtype=np.uint8)
+    codes = codes[substrings.distinct_names(np.zeros(3, dtype=np.uint64), second)[3]]
+    assert [c in (substrings.REPEATED, substrings.REPEATED_SHOWN) for c in codes] == [True, False, True]
+
+
 def test_texts_without_repeats_keep_columns_and_rows(docs):
     cut = substrings.without_repeats(docs, 100)
     assert cut.columns == docs.columns
