@@ -81,12 +81,12 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 def second_names(data: bytes, at: np.ndarray, length: int) -> np.ndarray:
-    """Names of the windows that begin ``at``, which share nothing with those of ``Buckets``."""
+    """32-bit names of the windows that begin ``at``, which share nothing with those of ``Buckets``."""
     if not len(at):
-        return np.zeros(0, dtype=np.uint64)
+        return np.zeros(0, dtype=np.uint32)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(BYTE_NUMBERS[np.frombuffer(data, dtype=np.uint8)] * powers(PLACE, len(data)), out=total[1:])
-    return (total[at + length] - total[at]) * powers(BACK, len(data))[at]
+    return ((total[at + length] - total[at]) * powers(BACK, len(data))[at] >> SHIFT).astype(np.uint32)
 
 
 class Buckets:
@@ -169,7 +169,8 @@ def judge(group: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values("block")
     sizes = group["several"].map(len).to_numpy()
     bucket = np.frombuffer(b"".join(group["bucket"]), dtype=np.uint64)
-    content = np.frombuffer(b"".join(group["content"]), dtype=np.uint64)
+    content = b"".join(group["content"])
+    content = np.frombuffer(content, dtype=f"u{len(content) // len(bucket)}")
     weight = 1 + np.frombuffer(b"".join(group["several"]), dtype=np.uint8).astype(np.int64)
     order = np.lexsort((content, bucket))
     b, c, weight = bucket[order], content[order], weight[order]
