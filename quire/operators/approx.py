@@ -1,7 +1,7 @@
 """Approximate operators for very large inputs.
 
 These trade exactness for bounded memory per group: percentiles from a
-mergeable quantile sketch, distinct counts from HyperLogLog++, and the
+mergeable quantile sketch, distinct counts from HyperLogLog, and the
 best-selling titles from a one-pass aggregation with a share threshold.
 """
 
@@ -12,13 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.product_sketches import PRODUCTS, REGISTERS
 from quire.operators.stats import DESCRIBE_PERCENTILES, long_values, pct_name
 from quire.session import shared_dir
 
 #: Sketch accuracy of ``percentile_approx``: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-#: Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.004
 
 
 def approx_quantiles(df: DataFrame, measures: Sequence[str],
@@ -44,15 +43,11 @@ def approx_quantiles(df: DataFrame, measures: Sequence[str],
     )
 
 
-def approx_distinct_products(ebook_sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimates of distinct ASINs and ISBN texts, and their sum."""
-    return ebook_sales.agg(
-        F.approx_count_distinct("asin", rsd).alias("distinct_asins"),
-        F.approx_count_distinct("isbn", rsd).alias("distinct_isbns"),
-    ).select(
-        "distinct_asins", "distinct_isbns",
-        (F.col("distinct_asins") + F.col("distinct_isbns")).alias("reported_total"),
-    )
+def approx_distinct_products(ebook_sales: DataFrame) -> DataFrame:
+    """HyperLogLog estimates of distinct ASINs and ISBN texts, and their sum."""
+    return ebook_sales.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(text, F.lit(REGISTERS))).alias(f"distinct_{name}") for name, text in PRODUCTS.items()
+    ]).withColumn("reported_total", F.col("distinct_asins") + F.col("distinct_isbns"))
 
 
 def approx_ebook_title_units(ebook_sales: DataFrame, share: float = 0.0075) -> DataFrame:

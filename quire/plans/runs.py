@@ -10,12 +10,14 @@ executor never recompute the joins behind them.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire import sinks
-from quire.operators import dashboard, enrich, fx, lifetime, royalties, stats, titles
+from quire.operators import dashboard, enrich, fx, lifetime, royalties, stats, titles, validation
 from quire.plans.inputs import DEFAULT_AS_OF, Inputs, Params
 from quire.plans.reports import trimmed_mean_of
 from quire.session import shared_dir
@@ -32,6 +34,61 @@ def _manifest(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "name string, row_count bigint")
 
 
+def _materialized(df: DataFrame, path: str) -> DataFrame:
+    sinks.write_report(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _table(df: DataFrame, name: str, out: str) -> DataFrame:
+    path = f"{out}/tables/{name}"
+    sinks.replace_table(df, name, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _write_reports(i: Inputs, out: str, print_sales: DataFrame, ebook_sales: DataFrame, title_years: DataFrame | None = None) -> list[tuple[str, int]]:
+    """Write every report, statement and table that follows from the stored sales; their names and row counts.
+
+    Print sales are summed before they meet the catalog; only the lines on
+    statements meet it singly. Title-years are written too unless given.
+    """
+    p = i.params
+    catalog = _materialized(i.catalog, f"{out}/reports/catalog")
+    sales = enrich.prepare_print_sales(print_sales, p.gbp_spot)
+    sold_titles = _materialized(enrich.enrich_sold(titles.title_sales(sales), catalog), f"{out}/work/sold_titles")
+    sold_isbns = _materialized(enrich.with_catalog(enrich.sales_by_isbn(sales), catalog), f"{out}/work/sold_isbns")
+    reports = {"catalog": catalog}
+    if title_years is None:
+        reports["title_years"] = title_years = _materialized(titles.title_year_report(sold_titles), f"{out}/reports/title_years")
+    for name, report in (
+        ("frontlist", titles.frontlist_report(title_years)),
+        ("product_lines", titles.product_line_report(title_years)),
+        ("title_pivot", titles.title_year_pivot(sold_titles, p.years)),
+        ("by_years", titles.sales_year_alignment(sold_titles, p.years)),
+        ("public_domain", lifetime.public_domain_report(sold_isbns, catalog)),
+        ("royaltied", lifetime.royaltied_report(sold_isbns, catalog)),
+    ):
+        reports[name] = _materialized(report, f"{out}/reports/{name}")
+    _table(reports["public_domain"], "public_domain", out)
+    _table(reports["royaltied"], "royaltied", out)
+    _table(i.direct_sales, "direct_sales", out)
+    _table(i.fx_rates, "fx_rates", out)
+    _table(ingest.ingest_fx_rates(i.fx_rates), "monthly_rates", out)
+    counts = [(name, df.count()) for name, df in reports.items()]
+
+    due = royalties.royalties_due(i.authors, sold_isbns, ebook_sales, enrich.asin_author_map(catalog), p.year, p.rate)
+    kept = _materialized(royalties.statement_authors(due, i.authors), f"{out}/work/statement_authors")
+    of_year = F.col("year") == p.year
+    lines = royalties.author_sale_lines(
+        i.authors, enrich.enrich_sold(sales.filter(of_year), catalog), enrich.enrich_ebook_sales(ebook_sales.filter(of_year), catalog), p.year
+    )
+    sinks.write_statements(royalties.statement_lines(kept, lines, p.year, p.publisher), f"{out}/statements")
+
+    front = reports["frontlist"]
+    mean = trimmed_mean_of(stats.trim_between(front, stats.quantile_bounds(front, "revenue_usd"), "revenue_usd"))
+    board = dashboard.revenue_dashboard(sold_isbns, ebook_sales, i.direct_sales, front, mean, p.as_of, p.goal)
+    return [*counts, ("statements", kept.count()), ("dashboard", _materialized(board, f"{out}/reports/dashboard").count())]
+
+
 def run_reports(spark: SparkSession, root: str, out: str, params: Params | None = None) -> DataFrame:
     """Ingest every source under ``root`` and write all reports below ``out``.
 
@@ -41,62 +98,74 @@ def run_reports(spark: SparkSession, root: str, out: str, params: Params | None
     writes one statement per eligible author (``statements/``) and the
     dashboard. All dates come from ``params``.
     """
-    p = params or Params()
-    i = Inputs(spark, root, p)
+    i = Inputs(spark, root, params or Params())
     out = out.rstrip("/")
+    sales = {name: _table(df, name, out) for name, df in (("print_sales", i.print_sales), ("ebook_sales", i.ebook_sales))}
+    return _manifest(spark, [*((name, df.count()) for name, df in sales.items()), *_write_reports(i, out, **sales)])
 
-    def materialize(df: DataFrame, path: str) -> DataFrame:
-        sinks.write_report(df, path)
-        return spark.read.parquet(path)
-
-    def table(df: DataFrame, name: str) -> DataFrame:
-        path = f"{out}/tables/{name}"
-        sinks.replace_table(df, name, path)
-        return spark.read.parquet(path)
-
-    counts: list[tuple[str, int]] = []
-    print_sales = table(i.print_sales, "print_sales")
-    ebook_sales = table(i.ebook_sales, "ebook_sales")
-    table(i.direct_sales, "direct_sales")
-    table(i.fx_rates, "fx_rates")
-    table(ingest.ingest_fx_rates(i.fx_rates), "monthly_rates")
-    counts += [("print_sales", print_sales.count()), ("ebook_sales", ebook_sales.count())]
-
-    catalog = materialize(i.catalog, f"{out}/reports/catalog")
-    enriched = materialize(enrich.enrich_print_sales(print_sales, catalog, p.gbp_spot),
-                           f"{out}/work/enriched_print")
-    title_years = materialize(titles.title_year_report(enriched), f"{out}/reports/title_years")
-    frontlist = materialize(titles.frontlist_report(title_years), f"{out}/reports/frontlist")
-    product_lines = materialize(titles.product_line_report(title_years), f"{out}/reports/product_lines")
-    pivot = materialize(titles.title_year_pivot(enriched, p.years), f"{out}/reports/title_pivot")
-    by_years = materialize(titles.sales_year_alignment(enriched, p.years), f"{out}/reports/by_years")
-    public_domain = materialize(lifetime.public_domain_report(enriched, catalog),
-                                f"{out}/reports/public_domain")
-    royaltied = materialize(lifetime.royaltied_report(enriched, catalog), f"{out}/reports/royaltied")
-    table(public_domain, "public_domain")
-    table(royaltied, "royaltied")
-    for name, df in (("catalog", catalog), ("title_years", title_years), ("frontlist", frontlist),
-                     ("product_lines", product_lines), ("title_pivot", pivot),
-                     ("by_years", by_years), ("public_domain", public_domain),
-                     ("royaltied", royaltied)):
-        counts.append((name, df.count()))
-
-    enriched_ebook = enrich.enrich_ebook_sales(ebook_sales, catalog)
-    due = royalties.royalties_due(i.authors, enriched, ebook_sales, enrich.asin_author_map(catalog),
-                                  p.year, p.rate)
-    kept = materialize(royalties.statement_authors(due, i.authors), f"{out}/work/statement_authors")
-    lines = royalties.author_sale_lines(i.authors, enriched, enriched_ebook, p.year)
-    sinks.write_statements(royalties.statement_lines(kept, lines, p.year, p.publisher),
-                           f"{out}/statements")
-    counts.append(("statements", kept.count()))
-
-    tmean = trimmed_mean_of(stats.trim_between(
-        frontlist, stats.quantile_bounds(frontlist, "revenue_usd"), "revenue_usd"))
-    dash = materialize(dashboard.revenue_dashboard(enriched, ebook_sales, i.direct_sales, frontlist,
-                                                   tmean, p.as_of, p.goal),
-                       f"{out}/reports/dashboard")
-    counts.append(("dashboard", dash.count()))
-    return _manifest(spark, counts)
+
+FILE_RECORD = "channel string, source_file string, year int"
+
+
+def _add_files(lines: DataFrame, ingested: Callable[[DataFrame], DataFrame], files: DataFrame, name: str, out: str) -> DataFrame:
+    """Add the sales of new report files to the table ``name``, kept by year, and return the table.
+
+    Only the years of ``files`` are replaced. What the table already holds of
+    these files, from a run that was stopped, is replaced with them.
+    """
+    spark, path = lines.sparkSession, f"{out}/tables/{name}"
+    new = ingested(lines.join(files.select("source_file"), "source_file", "left_semi"))
+    new.limit(0).write.mode("append").partitionBy("year").parquet(path)
+    stored = spark.read.schema(new.schema).parquet(path).select(new.columns)
+    kept = stored.join(files.select("year").distinct(), "year", "left_semi").join(files.select("source_file"), "source_file", "left_anti")
+    sinks.replace_years(kept.unionByName(new), path)
+    sinks.register_table(spark, name, path)
+    return spark.read.schema(new.schema).parquet(path).select(new.columns)
+
+
+def run_new_files(spark: SparkSession, root: str, out: str, params: Params | None = None, arrived_before: _dt.datetime | None = None) -> DataFrame:
+    """The monthly run over report files that earlier runs to ``out`` haven't seen; ends where a run over all files would.
+
+    ``arrived_before`` leaves later files to the next run. Sales and title-years
+    are kept by year, and only the years of new files are replaced; all other
+    outputs are renewed from them. Processed files are recorded in
+    ``processed_files`` last, so that a rerun after a stop counts each once.
+
+    Returns ``name``, ``year``, ``row_count`` and ``new_files``; the last is the
+    number of new files of that year, and null with the year for outputs that
+    aren't kept by year.
+    """
+    i = Inputs(spark, root, params or Params())
+    out = out.rstrip("/")
+    shared_dir(spark)
+    record = f"{out}/processed_files"
+    spark.createDataFrame([], FILE_RECORD).write.mode("append").parquet(record)
+    arrived = validation.report_file_inventory(i.raw("print_report_lines"), i.raw("ebook_report_lines"))
+    if arrived_before:
+        arrived = arrived.filter(F.col("loaded_at") < F.lit(arrived_before).cast("timestamp_ntz"))
+    new = arrived.select("channel", "source_file", F.year("period").alias("year")).join(
+        spark.read.schema(FILE_RECORD).parquet(record), ["channel", "source_file"], "left_anti"
+    ).checkpoint(eager=True)
+    of = {channel: new.filter(F.col("channel") == channel) for channel in ("print", "ebook")}
+
+    print_sales = _add_files(i.raw("print_report_lines"), ingest.ingest_print_reports, of["print"], "print_sales", out)
+    ebook_sales = _add_files(i.raw("ebook_report_lines"), lambda lines: ingest.ingest_ebook_reports(lines, i.fx_rates), of["ebook"], "ebook_sales", out)
+    changed = print_sales.join(of["print"].select("year").distinct(), "year", "left_semi")
+    changed_titles = titles.title_year_report(enrich.enrich_sold(titles.title_sales(enrich.prepare_print_sales(changed, i.params.gbp_spot)), i.catalog))
+    sinks.replace_years(changed_titles, f"{out}/reports/title_years")
+    title_years = spark.read.schema(changed_titles.schema).parquet(f"{out}/reports/title_years").select(changed_titles.columns)
+
+    others = _manifest(spark, _write_reports(i, out, print_sales, ebook_sales, title_years))
+    by_year = None
+    for name, df, channel in (("print_sales", print_sales, "print"), ("ebook_sales", ebook_sales, "ebook"), ("title_years", title_years, "print")):
+        files = of[channel].groupBy("year").agg(F.count("*").alias("new_files"))
+        rows = df.groupBy("year").agg(F.count("*").alias("row_count")).join(files, "year", "left").select(
+            F.lit(name).alias("name"), "year", "row_count", F.coalesce("new_files", F.lit(0)).alias("new_files")
+        )
+        by_year = rows if by_year is None else by_year.unionByName(rows)
+    result = _materialized(by_year.unionByName(others, allowMissingColumns=True), f"{out}/work/manifest")
+    new.write.mode("append").parquet(record)
+    return result
 
 
 def run_title_exports(spark: SparkSession, root: str, out: str, params: Params | None = None) -> DataFrame:
@@ -164,3 +233,10 @@ def refresh_rate_file(spark: SparkSession, path: str, quotes: DataFrame, start:
     wide = fx.fx_table_wide(rates).orderBy("rate_month")
     write_one_file(wide.toDF("", *fx.FX_TABLE_CURRENCIES), path)
     return rates
+
+
+def incremental_reporting_run(spark: SparkSession, root: str, cutoff: _dt.datetime = _dt.datetime(2025, 1, 1)) -> DataFrame:
+    """A first run over the report files that arrived before ``cutoff``, then one over the rest; the second one's result."""
+    out = f"{shared_dir(spark)}/incremental_run-{uuid.uuid4().hex}"
+    run_new_files(spark, root, out, arrived_before=cutoff)
+    return run_new_files(spark, root, out)

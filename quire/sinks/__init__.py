@@ -6,7 +6,7 @@ than appending to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.sinks import files
@@ -38,6 +38,18 @@ def replace_table(df: DataFrame, name: str, path: str) -> None:
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
 
 
+def replace_years(df: DataFrame, path: str) -> None:
+    """Replace the years that ``df`` has rows of in the dataset at ``path``, kept by ``year``; ``df`` may read it."""
+    df.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let the catalog table ``name`` show the partitioned dataset at ``path``; no files are touched."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.recoverPartitions(name)
+
+
 def write_statements(lines: DataFrame, path: str) -> None:
     """Write statement text, one folder of text files per ``statement_key``.
 

@@ -10,6 +10,7 @@ written exactly once.
 from quire.streaming.jobs import (
     channel_totals_stream,
     channel_year_revenue,
+    delivered_files_stream,
     ebook_ingest_stream,
     ebook_month_revenue_stream,
     print_ingest_stream,
@@ -19,6 +20,7 @@ from quire.streaming.jobs import (
 __all__ = [
     "channel_totals_stream",
     "channel_year_revenue",
+    "delivered_files_stream",
     "ebook_ingest_stream",
     "ebook_month_revenue_stream",
     "print_ingest_stream",
