@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Parts that the rows of one key are dealt into.
 PARTS = 16
+#: Rows up to which a narrow lookup is shipped whole to every task.
+BROADCAST_ROWS = 10_000
 
 
 def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:

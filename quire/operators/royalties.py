@@ -7,8 +7,11 @@ one partial aggregate per task, not one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quire.functions.money import MONEY, money, money_sum, round2
 from quire.functions.text import cell, statement_key
@@ -116,6 +119,30 @@ def author_year_royalties(authors: DataFrame, enriched_print: DataFrame, ebook_s
     )
 
 
+def escalating_royalties(author_years: DataFrame, rate: float = DEFAULT_ROYALTY_RATE, higher_rate: float = 0.35,
+                         threshold: int = 10_000) -> DataFrame:
+    """Royalties per author and year if revenue beyond a lifetime ``threshold`` earns ``higher_rate``.
+
+    ``author_years`` is the output of :func:`author_year_royalties`. A year is
+    owed what the author has earned by its end, less what was earned by the end
+    of the last year with sales. The year that crosses the threshold is so paid
+    at both rates, and net refunds are taken back at the rate they were paid at.
+    """
+    so_far = Window.partitionBy("author_id").orderBy("year")
+    low, high, limit = (F.lit(Decimal(str(x))) for x in (rate, higher_rate, threshold))
+    lifetime = F.col("lifetime_revenue")
+    earned = F.when(lifetime > limit, limit * low + (lifetime - limit) * high).otherwise(lifetime * low)
+    return (
+        author_years.withColumn("lifetime_revenue", F.sum("total_revenue").over(so_far).cast(MONEY))
+        .withColumn("earned", F.bround(earned, 2).cast(MONEY))
+        .select(
+            "author_id", "year", "total_revenue", "lifetime_revenue",
+            (F.col("earned") - F.coalesce(F.lag("earned").over(so_far), F.lit(0))).cast(MONEY).alias("royalty_due"),
+            F.col("royalty_due").alias("flat_royalty"),
+        )
+    )
+
+
 def statement_authors(due: DataFrame, authors: DataFrame, require: str = "both") -> DataFrame:
     """Authors who get a statement, with its file key and every figure on it.
 

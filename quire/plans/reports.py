@@ -22,6 +22,7 @@ from quire.operators import (
     dashboard,
     ebook,
     enrich,
+    forecast,
     fx,
     lifetime,
     matching,
@@ -30,6 +31,7 @@ from quire.operators import (
     stats,
     titles,
     validation,
+    works,
 )
 from quire.plans.inputs import DEFAULT_AS_OF, Inputs, Params
 from quire.session import shared_dir
@@ -475,3 +477,22 @@ def active_products_by_span(spark: SparkSession, root: str) -> DataFrame:
     path = f"{shared_dir(spark)}/product_months-{uuid.uuid4().hex}"
     product_sketches.add_to_summaries(_inputs(spark, root).ebook_sales, path)
     return product_sketches.active_products(spark, path)
+
+
+def escalating_royalties(spark: SparkSession, root: str, rate: float = 0.30, higher_rate: float = 0.35,
+                         threshold: int = 10_000) -> DataFrame:
+    """Royalties per author and year at a rate that rises with lifetime revenue, beside the flat ones."""
+    return royalties.escalating_royalties(author_year_royalties(spark, root, rate), rate, higher_rate, threshold)
+
+
+def work_lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime revenue per work over all channels, its editions taken together."""
+    i = _inputs(spark, root)
+    printed = enrich.prepare_print_sales(i.print_sales.where("isbn_13 is not null"))
+    return works.work_lifetime_revenue(i.raw("catalog"), printed, i.ebook_sales, i.direct_sales)
+
+
+def title_revenue_forecast(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Print revenue that each ISBN sold in the year before is expected to bring in ``year``."""
+    printed = enrich.prepare_print_sales(_inputs(spark, root).print_sales.where("isbn_13 is not null"))
+    return forecast.title_revenue_forecast(printed, year)

@@ -99,6 +99,14 @@ EXPECTED = {
         (1, 2, 2, "130.00", "20.00", "45.00", True), (2, 2, 2, "100.00", "0.00", "30.00", True), (3, 0, 0, "0.00", "0.00", "0.00", False)]),
     "author_year_royalties": ("author_id year total_revenue royalty_due", [
         (1, 2024, "150.00", "45.00"), (1, 2025, "33.33", "10.00"), (2, 2024, "100.00", "30.00"), (2, 2025, "12.50", "3.75")]),
+    "escalating_royalties": ("author_id year total_revenue lifetime_revenue royalty_due flat_royalty", [
+        (1, 2024, "150.00", "150.00", "45.00", "45.00"), (1, 2025, "33.33", "183.33", "10.00", "10.00"),
+        (2, 2024, "100.00", "100.00", "30.00", "30.00"), (2, 2025, "12.50", "112.50", "3.75", "3.75")]),
+    "work_lifetime_revenue": ("work_id title editions isbns print_revenue ebook_revenue direct_revenue total_revenue", [
+        (1, "Alpha", 1, 1, "113.33", "43.00", "1087.00", "1243.33"), (2, "Beta", 2, 1, "50.00", "12.50", "0.00", "62.50"),
+        (4, "GAMMA strasse", 1, 1, "0.00", "0.00", "0.00", "0.00"), (5, "Delta", 1, 1, "30.00", "0.00", "0.00", "30.00")]),
+    # nothing was sold in 2023
+    "title_revenue_forecast": ("isbn_13 last_revenue actual_revenue", []),
     "author_sale_lines": ("author_id channel title units revenue_usd", [
         (1, "print", "Alpha", 10, "100.00"), (1, "print", "Delta", 3, "30.00"), (2, "print", "Beta", 2, "50.00"), (2, "print", "Beta", 2, "50.00"),
         (1, "ebook", "Alpha", 1, "10.00"), (1, "ebook", "Alpha", 1, "10.00"), (2, "ebook", "Beta", 1, "0.00"), (2, "ebook", "Beta", 1, "0.00")]),
