@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quire.functions.money import MONEY, money_sum
+from quire.session import materialized
 
 #: What is known of a title at the end of a year with sales. Revenue is on a
 #: logarithmic scale, so that a few best-sellers don't decide the fit.
@@ -47,7 +48,7 @@ def title_revenue_forecast(print_sales_usd: DataFrame, year: int) -> DataFrame:
     past bears on its next year, so no sale of ``year`` or later has a part in
     it. Without an earlier pair the last revenue is the forecast.
     """
-    years = sale_years(print_sales_usd)
+    years = materialized(sale_years(print_sales_usd))
     past = years.where(F.col("year") < year - 1).withColumn("target", F.log1p(F.greatest(F.col("next_revenue").cast("double"), F.lit(0.0))))
     level = F.col("last")
     if not past.isEmpty():
