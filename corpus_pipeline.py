@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.llm import contamination, packing, quality, simhash, substrings
-from quire.llm.common import materialized, read_table
+from quire.llm.common import read_table
 from quire.llm.queries import tokenizer_file
-from quire.session import shared_dir
+from quire.session import materialized, shared_dir
 from quire.sinks.files import drop_own_folder
 
 
