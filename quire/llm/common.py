@@ -5,19 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.session import shared_dir
-
-BROADCAST_ROWS = 10_000
-
-
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared folder.
-
-    Lost executors then cost no recomputation, and several readers share
-    the work.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from quire.operators.joins import BROADCAST_ROWS
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.common import materialized, small_side
+from quire.llm.common import small_side
+from quire.session import materialized
 
 SEED_WORDS = 5
 BASE = np.uint64(0x100000001B3)

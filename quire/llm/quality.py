@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.common import materialized, small_side
+from quire.llm.common import small_side
+from quire.session import materialized
 
 STATISTICS = (
     "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long,"

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.llm.common import materialized, small_side
+from quire.llm.common import small_side
+from quire.session import materialized
 
 BUCKET_BYTES = 16 << 20
 

@@ -22,9 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.common import materialized
-from quire.llm.components import component_roots, looked_up
-from quire.session import shared_dir
+from quire.operators.components import component_roots, looked_up
+from quire.session import materialized, shared_dir
 
 BITS = 64
 SEED = 42
