@@ -201,14 +201,14 @@ def between_surge_and_dive(lines: list[Line | None], declared: bool) -> list[Lin
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, its lines joined by line breaks; empty if there is none."""
+    """The article of a page, its lines parted by blank lines; empty if there is none."""
     page = Stripper()
     page.feed(html or "")
     page.close()
     page.end_line()
     kept = between_surge_and_dive(*article_lines(page.lines, page.page))
     comments = next((i for i, line in enumerate(kept) if line.tag[:1] == "h" and COMMENTS.fullmatch(line.text)), len(kept))
-    return "\n".join(line.text for line in kept[:comments])
+    return "\n\n".join(line.text for line in kept[:comments])
 
 
 def extracted(pages: DataFrame) -> DataFrame:

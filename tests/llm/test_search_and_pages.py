@@ -102,13 +102,13 @@ PAGES = {
     "<p>only": "only",
     "plain 1 < 2 &amp; more": "plain 1 < 2 & more",
     f"<title>T</title><nav>Home</nav><article><h1>A &eacute;</h1>\n<p>x<br>y&nbsp; z<p>{PARAGRAPH}<aside>See also</aside><p>End.</article><footer>&copy; me</footer>":
-        f"A é\nx y z\n{PARAGRAPH}\nEnd.",
+        f"A é\n\nx y z\n\n{PARAGRAPH}\n\nEnd.",
     f"<script>var t='</p><p>no';</script><style>p{{}}</style><article><p>w</article><div class='ad'>{PARAGRAPH}</div>": "w",
     f"<body class='has-sidebar'><div id=top-menu><a href=/>Home</a></div><div id=cookie-notice>{PARAGRAPH}</div>"
     f"<form id=page><div class=post><h2>Title</h2><p>{PARAGRAPH}</p><ul><li>one<li>two</ul><p>End.</p><form><p>Your name</p></form></div></form>"
-    f"<div class=sidebar>{PARAGRAPH}</div><section id=comments><p>{PARAGRAPH}</p></section>": f"Title\n{PARAGRAPH}\none\ntwo\nEnd.",
+    f"<div class=sidebar>{PARAGRAPH}</div><section id=comments><p>{PARAGRAPH}</p></section>": f"Title\n\n{PARAGRAPH}\n\none\n\ntwo\n\nEnd.",
     f"<div>Home | News</div><h1>Title</h1><p>{PARAGRAPH}</p><p>Short.</p><p>{PARAGRAPH}</p><h3>2 Comments</h3><p>{PARAGRAPH}</p><div>Copyright 2020 us</div>":
-        f"Title\n{PARAGRAPH}\nShort.\n{PARAGRAPH}",
+        f"Title\n\n{PARAGRAPH}\n\nShort.\n\n{PARAGRAPH}",
     "<ul><li><a href=/a>One link</a><li><a href=/b>Another link</a></ul>": "",
 }
 
@@ -119,7 +119,7 @@ def test_main_text(html):
 
 
 def test_very_long_page():
-    assert main_text("<article>" + "<p>word word</p>" * 50_000) == "\n".join(["word word"] * 50_000)
+    assert main_text("<article>" + "<p>word word</p>" * 50_000) == "\n\n".join(["word word"] * 50_000)
     assert main_text("<div>" * 3000 + PARAGRAPH) == PARAGRAPH
 
 
