@@ -24,14 +24,12 @@ def catalog_key_conflicts(catalog: DataFrame) -> DataFrame:
             F.struct(F.lit("asin").alias("key_type"), F.col("asin").alias("key_value")),
         )).alias("k"),
     ).select("k.key_type", "k.key_value", "row_no").filter(F.col("key_value").isNotNull())
-    return (
-        keys.groupBy("key_type", "key_value")
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.min("row_no").alias("first_row_no"),
-            F.array_sort(F.collect_list("row_no")).alias("row_nos"),
-        )
-        .filter(F.col("row_count") >= 2)
+    # counted first, so that row numbers are collected for conflicts only
+    shared = keys.groupBy("key_type", "key_value").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("row_no").alias("first_row_no")
+    ).filter(F.col("row_count") >= 2)
+    return keys.join(shared, ["key_type", "key_value"]).groupBy(*shared.columns).agg(
+        F.array_sort(F.collect_list("row_no")).alias("row_nos")
     )
 
 
