@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from quire.operators import enrich
 from quire.operators.joins import PARTS, spread_lookup
+from quire.sources.ingest import ingest_catalog
 
 
 @pytest.fixture
@@ -30,3 +34,15 @@ def test_a_lookup_is_not_shipped_for_its_size_before_it_is_repeated(spark, small
     assert "BroadcastHashJoin" not in plan_of(joined)
     got = joined.agg(F.count("*"), F.count("double"), F.count_if(F.col("double") != F.col("key") * 2)).first()
     assert tuple(got) == (20_000, 20_000 - 18 * 100, 0) and PARTS == 16
+
+
+def test_authors_of_ebook_lines_are_not_shipped_whole(spark, small_broadcasts, scratch):
+    rows = spark.range(1, 1001).select(
+        F.col("id").alias("row_no"), F.lit(dt.date(2020, 1, 1)).alias("pub_date"), F.col("id").alias("isbn_13"), F.concat(F.lit("B"), "id").alias("asin"),
+        *[F.lit("x").alias(c) for c in ("product_id", "title", "product_line")], *[F.lit("TRUE").alias(c) for c in ("royaltied", "public_domain_work")],
+        (F.col("id") % 7).alias("royaltied_author_id"), F.lit(1.0).alias("us_list_price"))
+    rows.write.parquet(f"{scratch}/catalog")
+    lines = spark.range(3000).select(F.lit("a.xlsx").alias("source_file"), F.col("id").alias("row_no"), F.concat(F.lit("B"), F.col("id") % 1500).alias("asin"))
+    joined = enrich.enrich_ebook_sales(lines, ingest_catalog(spark.read.parquet(f"{scratch}/catalog"), dt.date(2025, 1, 1)))
+    assert "BroadcastHashJoin" not in plan_of(joined)
+    assert joined.count() == 3000 and joined.where("author_id is not null").count() == 2000
