@@ -54,9 +54,14 @@ def report_file_inventory(print_lines: DataFrame, ebook_lines: DataFrame) -> Dat
         F.make_date(year, F.lit(1), F.lit(1)).alias("period"),
         "lines", (F.col("lines") - 1).alias("data_lines"), "loaded_at",
     )
-    e = ebook_lines.groupBy("source_file").agg(
+    # lines are counted per banner first: the largest text of a group needs its rows sorted
+    e = ebook_lines.groupBy("source_file", "banner").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("sheet").isin(*EBOOK_SHEETS)).alias("data_lines"),
+        F.max("loaded_at").alias("loaded_at"),
+    ).groupBy("source_file").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("data_lines").alias("data_lines"),
         F.max("banner").alias("banner"),
         F.max("loaded_at").alias("loaded_at"),
     )
@@ -87,6 +92,8 @@ def duplicate_ebook_files(ebook_lines: DataFrame) -> DataFrame:
     (row count and two sums of 64-bit line hashes over every column but the
     file name and arrival time, null positions included), so the comparison
     is a grouping of one row per file; no lines or file pairs are joined.
+    The hashes cover the banner too. All sums are numbers, so that lines are
+    added up as they are read; a text among them would have Spark sort them.
     """
     content = [c for c in ebook_lines.columns if c not in ("source_file", "loaded_at")]
     tagged = []
@@ -98,10 +105,9 @@ def duplicate_ebook_files(ebook_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(h1).alias("h1"),
         F.sum(h2).alias("h2"),
-        F.max("banner").alias("banner"),
         F.max("loaded_at").alias("loaded_at"),
     ).withColumn("folder", F.regexp_extract("source_file", r"^(.*)/", 1))
-    group = ["folder", "banner", "lines", "h1", "h2"]
+    group = ["folder", "lines", "h1", "h2"]
     w = Window.partitionBy(*group).orderBy(F.col("loaded_at").asc_nulls_last(), "source_file")
     ranked = files.select(
         "source_file", "lines", "loaded_at",

@@ -290,3 +290,9 @@ def test_dashboard_display_formats(spark):
     assert got["direct_ytd"][1] == "$4" and got["frontlist_contribution"][1] == "7.50"
     assert got["trimmed_mean"][1] == "$100.12" and got["titles_needed"] == (14, None)
     assert got["distinct_products"][1] == "12"
+
+
+def test_workbook_lines_are_summed_as_they_are_read(spark):
+    lines = spark.range(10).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in EBOOK_REPORT_LINES if f.name != "row_no"], F.col("id").alias("row_no"))
+    plan = validation.duplicate_ebook_files(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
