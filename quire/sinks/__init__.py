@@ -70,5 +70,5 @@ def write_statements(lines: DataFrame, path: str) -> None:
         .text(path)
     )
     spark = lines.sparkSession
-    for folder in files.found(spark, f"{path}/statement_key=*%*"):
-        files.move(spark, folder, f"{path}/statement_key={files.partition_value(folder)}")
+    escaped = files.found(spark, f"{path}/statement_key=*%*")
+    files.move_all(spark, [(folder, f"{path}/statement_key={files.partition_value(folder)}") for folder in escaped])

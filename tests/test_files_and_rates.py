@@ -20,6 +20,7 @@ from quire.sources import ingest
 from quire.plans.reports import build_monthly_fx_table
 from quire.plans.runs import refresh_rate_file, title_performance_from_files
 from quire.session import shared_dir
+from quire.sinks.files import move_all
 from quire.sources.report_files import read_print_report_files
 from quire.sources.sheets import read_rate_sheet
 from quire.sources.tables import MissingColumnError, read_source
@@ -193,3 +194,17 @@ def test_title_years_from_files_by_hand(spark, scratch):
     assert [(r.title, r.months_in_print, r.year, r.net_units, str(r.revenue_usd), r.monthly_avg) for r in rows] == [
         ('Tab\tand "quotes"', 0.99, 2021, 999, "1467.20", 1482.02)
     ]
+
+
+def test_many_files_take_their_names(spark, scratch):
+    moves = []
+    for n in range(60):
+        os.makedirs(f"{scratch}/old/{n}")
+        with open(f"{scratch}/old/{n}/part", "w") as file:
+            file.write(str(n))
+        moves.append((f"{scratch}/old/{n}/part", f"{scratch}/new/{n % 7}/é {n % 50}%.txt"))
+    move_all(spark, moves[:50])
+    move_all(spark, moves[50:])  # files of these names are there already, in other or the same folders
+    names = {target: source for source, target in moves}
+    assert {name: int(open(name).read()) for name in names} == {name: int(source.split("/")[-2]) for name, source in names.items()}
+    move_all(spark, [])
