@@ -15,12 +15,10 @@ def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Colum
     """Join ``rows`` to a ``lookup`` with one row per ``key``, without gathering a key's rows in one task.
 
     The rows of a key are dealt into ``PARTS`` parts by ``spread_by``, and the
-    lookup is repeated once for each part. No broadcast is forced: Spark ships
-    the lookup whole where it measures it to be small. The parts come from a
-    join because Spark's size estimate counts its rows; it takes exploded rows
-    for one, and would ship a lookup of millions of rows through the driver.
+    lookup is repeated once for each part. The join is merged, never broadcast:
+    Spark's size estimate takes the repeated rows for one, and would ship a
+    lookup of millions of rows through the driver.
     """
-    part = lookup.sparkSession.range(PARTS).select(F.col("id").cast("int").alias("_part"))
-    parts = lookup.crossJoin(F.broadcast(part))
+    parts = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).hint("merge")
     dealt = rows.withColumn("_part", F.coalesce(F.pmod(F.xxhash64(spread_by), F.lit(PARTS)).cast("int"), F.lit(0)))
     return dealt.join(parts, [key, "_part"], how).drop("_part")
