@@ -216,7 +216,7 @@ def title_performance_from_files(spark: SparkSession, reports: str, catalog: str
     Grouped on the eight shorter keys, so that a title without author id, page
     count or list price is reported too.
     """
-    sales = enrich.prepare_print_sales(ingest.ingest_print_reports(read_print_report_files(spark, reports)), gbp_spot)
+    sales = enrich.prepare_print_sales(ingest.ingest_print_reports(read_print_report_files(spark, reports, mark_last=True)), gbp_spot)
     listed = ingest.ingest_catalog(read_catalog_sheet(spark, catalog), as_of)
     return titles.title_year_report(enrich.enrich_sold(titles.title_sales(sales), listed), titles.TITLE_YEAR_EXPORT_KEYS)
 
