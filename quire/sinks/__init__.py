@@ -6,6 +6,13 @@ than appending to it.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +57,26 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def _write_plain_files(rows: DataFrame, folder: str) -> None:
+    """Write each key's lines below ``folder``, in a file per partition that has some; rows are sorted by key.
+
+    A file gets its name when it is complete, and a repeated task writes the same names.
+    """
+    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get()
+        name, work = f"part-{task.partitionId():05d}.txt", f".{task.taskAttemptId()}.tmp"
+        lines = (line for frame in frames for line in zip(frame["statement_key"], frame["text"]))
+        for key, group in groupby(lines, itemgetter(0)):
+            target = os.path.join(os.fsencode(folder), b"statement_key=" + key)
+            os.makedirs(target, exist_ok=True)
+            with open(os.path.join(target, work.encode()), "wb") as file:
+                file.writelines(text + b"\n" for _, text in group)
+            os.replace(file.name, os.path.join(target, name.encode()))
+        yield pd.DataFrame({"done": [True]})
+
+    rows.select(F.col("statement_key").cast("binary"), F.col("text").cast("binary")).mapInPandas(write, "done boolean").count()
+
+
 def write_statements(lines: DataFrame, path: str) -> None:
     """Write statement text, one folder of text files per ``statement_key``.
 
@@ -59,16 +86,20 @@ def write_statements(lines: DataFrame, path: str) -> None:
     name order gives its lines in order. No statement is gathered into one
     task. Folders are named exactly ``statement_key=<key>``, without the
     escapes that Spark puts into names with a quote or a ``#``.
+
+    In a mounted folder the tasks write plain files: Spark's writer starts
+    several processes for each file there, which takes longer than all else
+    when there are many authors.
     """
     order = ["statement_key", "section", "k1", "k2", "text"]
-    (
-        lines.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("statement_key", "text")
-        .write.mode("overwrite")
-        .partitionBy("statement_key")
-        .text(path)
-    )
+    rows = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("statement_key", "text")
     spark = lines.sparkSession
+    if folder := files.mounted(spark, path):
+        none = spark.createDataFrame([], rows.schema).write.partitionBy("statement_key")
+        none.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(path)
+        _write_plain_files(rows, folder)
+        none.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(path)
+        return
+    rows.write.mode("overwrite").partitionBy("statement_key").text(path)
     escaped = files.found(spark, f"{path}/statement_key=*%*")
     files.move_all(spark, [(folder, f"{path}/statement_key={files.partition_value(folder)}") for folder in escaped])
