@@ -45,16 +45,23 @@ def _table(df: DataFrame, name: str, out: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _write_reports(i: Inputs, out: str, print_sales: DataFrame, ebook_sales: DataFrame, title_years: DataFrame | None = None) -> list[tuple[str, int]]:
+def _sold_titles(i: Inputs, out: str, print_sales: DataFrame) -> DataFrame:
+    """The stored print sales summed per title and year, with their catalog rows."""
+    sales = titles.title_sales(enrich.prepare_print_sales(print_sales, i.params.gbp_spot))
+    return _materialized(enrich.enrich_sold(sales, i.catalog), f"{out}/work/sold_titles")
+
+
+def _write_reports(i: Inputs, out: str, print_sales: DataFrame, ebook_sales: DataFrame, sold_titles: DataFrame,
+                   title_years: DataFrame | None = None) -> list[tuple[str, int]]:
     """Write every report, statement and table that follows from the stored sales; their names and row counts.
 
     Print sales are summed before they meet the catalog; only the lines on
-    statements meet it singly. Title-years are written too unless given.
+    statements meet it singly. ``sold_titles`` come from :func:`_sold_titles`;
+    title-years are written too unless given.
     """
     p = i.params
     catalog = _materialized(i.catalog, f"{out}/reports/catalog")
     sales = enrich.prepare_print_sales(print_sales, p.gbp_spot)
-    sold_titles = _materialized(enrich.enrich_sold(titles.title_sales(sales), catalog), f"{out}/work/sold_titles")
     sold_isbns = _materialized(enrich.with_catalog(enrich.sales_by_isbn(sales), catalog), f"{out}/work/sold_isbns")
     reports = {"catalog": catalog}
     if title_years is None:
@@ -101,7 +108,7 @@ def run_reports(spark: SparkSession, root: str, out: str, params: Params | None
     i = Inputs(spark, root, params or Params())
     out = out.rstrip("/")
     sales = {name: _table(df, name, out) for name, df in (("print_sales", i.print_sales), ("ebook_sales", i.ebook_sales))}
-    return _manifest(spark, [*((name, df.count()) for name, df in sales.items()), *_write_reports(i, out, **sales)])
+    return _manifest(spark, [*((name, df.count()) for name, df in sales.items()), *_write_reports(i, out, **sales, sold_titles=_sold_titles(i, out, sales["print_sales"]))])
 
 
 FILE_RECORD = "channel string, source_file string, year int"
@@ -118,6 +125,8 @@ def _add_files(lines: DataFrame, ingested: Callable[[DataFrame], DataFrame], fil
     new.limit(0).write.mode("append").partitionBy("year").parquet(path)
     stored = spark.read.schema(new.schema).parquet(path).select(new.columns)
     kept = stored.join(files.select("year").distinct(), "year", "left_semi").join(files.select("source_file"), "source_file", "left_anti")
+    # only these rows are set aside before their years are replaced; the new files are read once
+    kept = _materialized(kept, f"{out}/work/kept_{name}")
     sinks.replace_years(kept.unionByName(new), path)
     sinks.register_table(spark, name, path)
     return spark.read.schema(new.schema).parquet(path).select(new.columns)
@@ -150,12 +159,12 @@ def run_new_files(spark: SparkSession, root: str, out: str, params: Params | Non
 
     print_sales = _add_files(i.raw("print_report_lines"), ingest.ingest_print_reports, of["print"], "print_sales", out)
     ebook_sales = _add_files(i.raw("ebook_report_lines"), lambda lines: ingest.ingest_ebook_reports(lines, i.fx_rates), of["ebook"], "ebook_sales", out)
-    changed = print_sales.join(of["print"].select("year").distinct(), "year", "left_semi")
-    changed_titles = titles.title_year_report(enrich.enrich_sold(titles.title_sales(enrich.prepare_print_sales(changed, i.params.gbp_spot)), i.catalog))
+    sold_titles = _sold_titles(i, out, print_sales)
+    changed_titles = titles.title_year_report(sold_titles.join(of["print"].select("year").distinct(), "year", "left_semi"))
     sinks.replace_years(changed_titles, f"{out}/reports/title_years")
     title_years = spark.read.schema(changed_titles.schema).parquet(f"{out}/reports/title_years").select(changed_titles.columns)
 
-    others = _manifest(spark, _write_reports(i, out, print_sales, ebook_sales, title_years))
+    others = _manifest(spark, _write_reports(i, out, print_sales, ebook_sales, sold_titles, title_years))
     by_year = None
     for name, df, channel in (("print_sales", print_sales, "print"), ("ebook_sales", ebook_sales, "ebook"), ("title_years", title_years, "print")):
         files = of[channel].groupBy("year").agg(F.count("*").alias("new_files"))

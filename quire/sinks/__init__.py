@@ -45,9 +45,27 @@ def replace_table(df: DataFrame, name: str, path: str) -> None:
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
 
 
+#: Partitions that a task writes side by side; only the rows of further ones are sorted.
+OPEN_PARTITIONS = 32
+
+
+def write_partitioned(df: DataFrame, path: str, by: str, **options: str) -> None:
+    """Write a Parquet dataset partitioned by ``by``, a column of few values.
+
+    A task keeps a file open for each value, so that its rows needn't be sorted.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_PARTITIONS)
+    try:
+        df.write.mode("overwrite").options(**options).partitionBy(by).parquet(path)
+    finally:
+        conf.set(name, before)
+
+
 def replace_years(df: DataFrame, path: str) -> None:
-    """Replace the years that ``df`` has rows of in the dataset at ``path``, kept by ``year``; ``df`` may read it."""
-    df.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+    """Replace the years that ``df`` has rows of in the dataset at ``path``, kept by ``year``; ``df`` must not read it."""
+    write_partitioned(df, path, "year", partitionOverwriteMode="dynamic")
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:

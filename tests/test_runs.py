@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from quire import sinks
 from quire.plans.inputs import Params
 from quire.plans.runs import run_new_files, run_reports
 from tests.compare import assert_same_rows, spark_rows
@@ -41,3 +42,18 @@ def test_runs_over_new_files_end_where_a_full_run_does(spark, data_dir, scratch)
     assert spark.table("print_sales").count() == full["print_sales"]
     again = run_new_files(spark, root, out).collect()
     assert counts(again) == full and {r.new_files for r in again} == {0, None}
+
+
+def test_rows_are_computed_once_to_replace_years(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    rows = spark.range(10).selectExpr("id", "cast(2020 + id % 2 as int) as year")
+    sinks.replace_years(rows, f"{scratch}/table")
+    sinks.replace_years(rows.where("year = 2021 and id < 4").mapInPandas(counted, rows.schema), f"{scratch}/table")
+    assert seen.value == 2
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/table").collect()) == [0, 1, 2, 3, 4, 6, 8]
