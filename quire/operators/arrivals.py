@@ -1,13 +1,15 @@
 """Figures by the time their sources arrived: restated revenue and royalties to settle.
 
-A report file arrives with its latest line. Sales are summed per file before
-they meet the file's arrival time, and royalties per file and product before
-they meet the catalog.
+A report file arrives with its latest line. Restated sales are summed per file
+before they meet the file's arrival time. Royalties are summed per product and
+year before they meet the catalog; a file has few lines of a product, so summing
+those first would only fill memory.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,16 +61,17 @@ def royalty_true_up(authors: DataFrame, print_sales_usd: DataFrame, print_files:
 
     Stated figures count the files that had arrived by the end of
     ``statement_day`` (month, day) of the next year. Restated ones count all
-    files but ``copies``, workbooks that repeat an earlier one.
+    files but ``copies``, workbooks that repeat an earlier one. Revenue is
+    summed in whole cents, which take half the memory of decimal sums.
     """
     day = F.make_date(F.col("year") + 1, *map(F.lit, statement_day))
     on_time = F.col("loaded_at") < F.date_add(day, 1)
 
     def both_states(sales: DataFrame, product: str, files: DataFrame) -> DataFrame:
-        sums = sales.where(F.col("year").isNotNull()).groupBy("source_file", product, "year").agg(money_sum("revenue_usd").alias("revenue_usd"))
-        known = spread_lookup(sums, files, "source_file", F.col(product)).where(day <= F.lit(as_of))
+        lines = sales.where(F.col("year").isNotNull()).select("source_file", "row_no", product, "year", (money("revenue_usd") * 100).cast("long").alias("cents"))
+        known = spread_lookup(lines, files, "source_file", F.col("row_no"), method="shuffle_hash").where(day <= F.lit(as_of))
         return known.groupBy(product, "year").agg(
-            F.sum(F.when(on_time, F.col("revenue_usd"))).alias("stated"), F.sum(F.when(~F.col("is_copy"), F.col("revenue_usd"))).alias("restated")
+            F.sum(F.when(on_time, F.col("cents"))).alias("stated"), F.sum(F.when(~F.col("is_copy"), F.col("cents"))).alias("restated")
         )
 
     listed = catalog.where("isbn_13 is not null and author_id is not null").select("isbn_13", "author_id")
@@ -77,7 +80,7 @@ def royalty_true_up(authors: DataFrame, print_sales_usd: DataFrame, print_files:
     books = both_states(ebook_sales.where("asin is not null"), "asin", workbooks).join(asin_map.select("asin", "author_id"), "asin")
     columns = ["author_id", "year", "stated", "restated"]
     totals = printed.select(columns).unionByName(books.select(columns)).groupBy("author_id", "year").agg(
-        _or_zero(F.sum("stated")).alias("stated_revenue"), _or_zero(F.sum("restated")).alias("restated_revenue")
+        *[_or_zero(F.sum(state).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).alias(f"{state}_revenue") for state in ("stated", "restated")]
     )
     due = {f"{state}_royalty": money(round2(F.col(f"{state}_revenue").cast("double") * rate)) for state in ("stated", "restated")}
     return totals.join(authors.select("author_id"), "author_id", "left_semi").withColumns(due).select(

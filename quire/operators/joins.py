@@ -11,14 +11,17 @@ PARTS = 16
 BROADCAST_ROWS = 10_000
 
 
-def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
+def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "inner",
+                  method: str = "merge") -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per ``key``, without gathering a key's rows in one task.
 
     The rows of a key are dealt into ``PARTS`` parts by ``spread_by``, and the
     lookup is repeated once for each part. The join is merged, never broadcast:
     Spark's size estimate takes the repeated rows for one, and would ship a
-    lookup of millions of rows through the driver.
+    lookup of millions of rows through the driver. If the lookup is far smaller
+    than ``rows``, the ``method`` ``shuffle_hash`` spares tasks from sorting:
+    each holds its share of the lookup and reads its rows past it.
     """
-    parts = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).hint("merge")
+    parts = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).hint(method)
     dealt = rows.withColumn("_part", F.coalesce(F.pmod(F.xxhash64(spread_by), F.lit(PARTS)).cast("int"), F.lit(0)))
     return dealt.join(parts, [key, "_part"], how).drop("_part")
